@@ -56,18 +56,21 @@ def series_extent(daily: DataFrame, by=(P.KEY,)) -> DataFrame:
 
 def describe_columns(daily: DataFrame, cols=P.MEASURES, key=P.KEY) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles (linear interpolation) and max
-    of each measure per station, in long form (one row per station and measure)."""
+    of each measure per station, in long form (one row per station and measure).
+
+    A station's values of one measure are at most one per day, so the sorted array
+    the quartiles are read from stays bounded by the calendar."""
     long = daily.unpivot([key], list(cols), "column", "value")
-    q = F.percentile(F.col("value"), [0.25, 0.5, 0.75])
-    return long.groupBy(key, "column").agg(
+    out = long.groupBy(key, "column").agg(
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        q.alias("_q"),
+        F.sort_array(F.collect_list("value")).alias("_s"),
         F.max("value").alias("max"),
-    ).select(key, "column", "n", "mean", "std", "min",
-             F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max")
+    )
+    q25, q50, q75 = (linear_quantile(F.col("_s"), p) for p in (0.25, 0.5, 0.75))
+    return out.select(key, "column", "n", "mean", "std", "min", q25.alias("q25"), q50.alias("q50"), q75.alias("q75"), "max")
 
 
 def monthly_climatology(daily: DataFrame, col: str = P.RAIN, years: int | None = None, key=P.KEY) -> DataFrame:
@@ -94,43 +97,51 @@ def col_avg(col: str) -> str:
     return "precip_month_avg" if col == P.RAIN else f"{col}_month_avg"
 
 
-def _box_window(daily: DataFrame, col: str, key=P.KEY) -> DataFrame:
-    """Rows of one measure with their station-month quartiles and whisker fences."""
-    d = daily.select(key, P.TIME, F.month(P.TIME).alias("month"), col).where(F.col(col).isNotNull())
-    g = Window.partitionBy(key, "month")
-    d = d.withColumn("_q", F.percentile(F.col(col), [0.25, 0.5, 0.75]).over(g))
-    d = d.select("*", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")).drop("_q")
+def linear_quantile(sorted_values: Column, p: float) -> Column:
+    """Quantile p of a sorted array, interpolating linearly between the order statistics
+    around position p * (n - 1) as ``a + (b - a) * fraction``; NULL for an empty array."""
+    n = F.size(sorted_values)
+    pos = (n - F.lit(1)).cast("double") * F.lit(float(p))
+    lower = F.floor(pos).cast("int")
+    frac = pos - lower
+    a = F.element_at(sorted_values, lower + 1)
+    b = F.element_at(sorted_values, F.least(lower + 2, n))
+    return F.when(n > 0, a + (b - a) * frac)
+
+
+def box_fences(daily: DataFrame, col: str = P.TEMPERATURE, key=P.KEY) -> DataFrame:
+    """Per station and calendar month: n, quartiles and whiskers of a measure, plus the
+    number of values beyond the whiskers.
+
+    A station-month holds at most one value per day, so its sorted values form a
+    bounded array; quartiles, whiskers and the outlier count are all read from it
+    in the same aggregate.
+    """
+    d = daily.select(key, F.month(P.TIME).alias("month"), F.col(col).alias("_v")).where(F.col("_v").isNotNull())
+    g = d.groupBy(key, "month").agg(F.sort_array(F.collect_list("_v")).alias("_s"))
+    q1, med, q3 = (linear_quantile(F.col("_s"), p) for p in (0.25, 0.5, 0.75))
+    g = g.select(key, "month", F.size("_s").cast("long").alias("n"), q1.alias("q1"), med.alias("median"), q3.alias("q3"), "_s")
     iqr = F.col("q3") - F.col("q1")
-    d = d.withColumn("_lo", F.col("q1") - F.lit(1.5) * iqr).withColumn("_hi", F.col("q3") + F.lit(1.5) * iqr)
-    v = F.col(col)
-    d = d.withColumn("whisker_low", F.min(F.when(v >= F.col("_lo"), v)).over(g))
-    d = d.withColumn("whisker_high", F.max(F.when(v <= F.col("_hi"), v)).over(g))
-    return d
+    lo, hi = F.col("q1") - F.lit(1.5) * iqr, F.col("q3") + F.lit(1.5) * iqr
+    g = g.withColumn("whisker_low", F.element_at(F.filter("_s", lambda x: x >= lo), 1))
+    g = g.withColumn("whisker_high", F.array_max(F.filter("_s", lambda x: x <= hi)))
+    wl, wh = F.col("whisker_low"), F.col("whisker_high")
+    return g.withColumn("n_outliers", F.size(F.filter("_s", lambda x: (x < wl) | (x > wh))).cast("long")).drop("_s")
 
 
 def monthly_box_stats(daily: DataFrame, col: str = P.TEMPERATURE, key=P.KEY) -> DataFrame:
     """Per station and calendar month: quartiles, whiskers (the most extreme values within
     1.5 IQR of the quartiles) and the number of values beyond them."""
-    d = _box_window(daily, col, key)
-    v = F.col(col)
-    out = (v < F.col("whisker_low")) | (v > F.col("whisker_high"))
-    return d.groupBy(key, "month").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.first("q1").alias("q1"),
-        F.first("median").alias("median"),
-        F.first("q3").alias("q3"),
-        F.first("whisker_low").alias("whisker_low"),
-        F.first("whisker_high").alias("whisker_high"),
-        F.count(F.when(out, F.lit(1))).alias("n_outliers"),
-    )
+    return box_fences(daily, col, key)
 
 
 def monthly_outliers(daily: DataFrame, col: str = P.TEMPERATURE, key=P.KEY) -> DataFrame:
     """The daily values outside their station-month whiskers, with the side."""
-    d = _box_window(daily, col, key)
+    fences = box_fences(daily, col, key).select(key, "month", "whisker_low", "whisker_high")
+    d = daily.select(key, P.TIME, col, F.month(P.TIME).alias("month")).where(F.col(col).isNotNull())
     v = F.col(col)
     side = F.when(v < F.col("whisker_low"), F.lit("low")).when(v > F.col("whisker_high"), F.lit("high"))
-    return d.select(key, P.TIME, col, side.alias("side")).where(F.col("side").isNotNull())
+    return d.join(fences, [key, "month"]).select(key, P.TIME, col, side.alias("side")).where(F.col("side").isNotNull())
 
 
 CORRELATION_COLUMNS = ("temp_mean", "temp_max", "temp_min", "precip_mm", "humidity_pct", "wind_kmh", "pressure_hpa", "month")

@@ -128,7 +128,11 @@ def fit_ridge(spark: SparkSession, root: str) -> DataFrame:
 def evaluate_model(spark: SparkSession, root: str, name: str = "ridge") -> DataFrame:
     """Holdout scores of one candidate (the ridge baseline by default)."""
     store = CandidateStore(spark, root)
-    return store.metrics().where(F.col("model") == name).select("model", "n_train", "n_test", "mae", "rmse", "r2")
+    _, preds = store.fitted(name)
+    n_train = store.train().count()
+    m = A.regression_metrics(preds, "label", "prediction", by=[])
+    return m.select(F.lit(name).alias("model"), F.lit(n_train).cast("long").alias("n_train"),
+                    F.col("n").alias("n_test"), "mae", "rmse", "r2")
 
 
 def feature_importance(spark: SparkSession, root: str, name: str = "random_forest") -> DataFrame:

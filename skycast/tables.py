@@ -105,3 +105,29 @@ def utc_midnight_micros(d: str | Column, plus_days: int = 0) -> Column:
 
 def in_span(d: str = P.TIME) -> Column:
     return F.col(d).between(F.lit(P.SPAN_START).cast("date"), F.lit(P.SPAN_END).cast("date"))
+
+
+def _nan_sql(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
+
+
+# Reference SQL (DuckDB dialect) of the daily table, as a common table expression
+# named ``daily`` over the raw ``observations`` table.
+DAILY_CTE = f"""daily AS (
+  SELECT {P.KEY}, {P.TIME}, {', '.join(_nan_sql(c) for c in P.MEASURES)}, day_type, provider, ingested_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY {P.KEY}, {P.TIME} ORDER BY ingested_at DESC) AS _rn
+        FROM observations WHERE {P.TIME} IS NOT NULL)
+  WHERE _rn = 1)"""
+
+# Reference SQL of the latest run of every station and issue date, named ``runs``.
+LATEST_RUNS_CTE = """runs AS (
+  SELECT * EXCLUDE (_last) FROM (
+    SELECT *, max(created_at) OVER (PARTITION BY station_id, issued_on) AS _last FROM forecast_archive)
+  WHERE created_at = _last)"""
+
+# Reference SQL of each station's latest issue (latest run of it), named ``latest``.
+LATEST_ISSUE_CTE = LATEST_RUNS_CTE + """,
+latest AS (
+  SELECT * EXCLUDE (_li) FROM (
+    SELECT *, max(issued_on) OVER (PARTITION BY station_id) AS _li FROM runs)
+  WHERE issued_on = _li)"""
