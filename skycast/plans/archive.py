@@ -93,3 +93,94 @@ def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 def top_features(spark: SparkSession, root: str) -> DataFrame:
     """The 15 most important features of each run's tree model."""
     return R.top_features(T.read_table(spark, root, "feature_scores"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) of the jobs above.
+
+_ALERT_CASE = """CASE WHEN {x} IS NULL THEN NULL WHEN {x} > 20 THEN '🔴 Alta' WHEN {x} > 5 THEN '🟡 Media' ELSE '🟢 Baja' END"""
+
+LATEST_ISSUED_FORECAST_SQL = f"""WITH {T.LATEST_ISSUE_CTE}
+SELECT station_id, issued_on, step, target_date, temp_pred, precip_pred, alert FROM latest"""
+
+ALERT_SUMMARY_SQL = f"""WITH {T.LATEST_RUNS_CTE}
+SELECT issued_on, alert, count(*) AS n_rows, count(DISTINCT station_id) AS n_stations FROM runs GROUP BY 1, 2"""
+
+RAIN_ALERT_SQL = f"""SELECT station_id, issued_on, created_at, step, precip_pred,
+       {_ALERT_CASE.format(x='precip_pred')} AS alert_level FROM forecast_archive"""
+
+_COMPLETE_ROW = """station_id, issued_on, created_at, step, target_date AS obs_date,
+       round_even(temp_pred, 1) AS temp_mean, round_even(temp_pred + 5, 1) AS temp_max,
+       round_even(temp_pred - 6, 1) AS temp_min,
+       CASE WHEN precip_pred IS NULL THEN NULL ELSE round_even(greatest(precip_pred, 0), 1) END AS precip_mm,
+       65.0 AS humidity_pct, 8.0 AS wind_kmh, 877.0 AS pressure_hpa, 3.0 AS cloud_oktas, 'Predicho' AS day_type,
+       CAST(year(target_date) AS INTEGER) AS year, CAST(month(target_date) AS INTEGER) AS month,
+       CAST(day(target_date) AS INTEGER) AS day, CAST(isodow(target_date) - 1 AS INTEGER) AS weekday,
+       CAST(dayofyear(target_date) AS INTEGER) AS day_of_year"""
+
+COMPLETE_FORECAST_ROW_SQL = f"SELECT {_COMPLETE_ROW} FROM forecast_archive"
+
+FORECAST_VERIFICATION_SQL = f"""WITH {T.DAILY_CTE}, {T.LATEST_RUNS_CTE},
+p AS (SELECT r.model_temp, r.step, r.temp_pred, r.precip_pred, d.temp_mean, d.precip_mm,
+             r.temp_pred IS NOT NULL AND d.temp_mean IS NOT NULL AS t_ok,
+             r.precip_pred IS NOT NULL AND d.precip_mm IS NOT NULL AS r_ok
+      FROM runs r JOIN daily d ON d.station_id = r.station_id AND d.obs_date = r.target_date),
+a AS (SELECT model_temp, step, count(CASE WHEN t_ok THEN 1 END) AS n_temp,
+             avg(CASE WHEN t_ok THEN abs(temp_pred - temp_mean) END) AS temp_mae,
+             sqrt(avg(CASE WHEN t_ok THEN (temp_pred - temp_mean) * (temp_pred - temp_mean) END)) AS temp_rmse,
+             sum(CASE WHEN t_ok THEN (temp_pred - temp_mean) * (temp_pred - temp_mean) END) AS sse,
+             regr_syy(CASE WHEN t_ok THEN temp_mean END, CASE WHEN t_ok THEN temp_pred END) AS sst,
+             count(CASE WHEN r_ok THEN 1 END) AS n_rain,
+             avg(CASE WHEN r_ok THEN abs(precip_pred - precip_mm) END) AS rain_mae
+      FROM p GROUP BY 1, 2)
+SELECT model_temp, step, n_temp, temp_mae, temp_rmse,
+       CASE WHEN sst IS NULL THEN NULL WHEN sst = 0 THEN (CASE WHEN sse = 0 THEN 1.0 ELSE 0.0 END) ELSE 1 - sse / sst END AS temp_r2,
+       n_rain, rain_mae FROM a"""
+
+ACTUAL_VS_PREDICTED_SQL = f"""WITH {T.DAILY_CTE}, {T.LATEST_RUNS_CTE},
+p AS (SELECT d.station_id, d.obs_date, d.temp_mean AS actual, r.temp_pred AS predicted,
+             row_number() OVER (PARTITION BY d.station_id ORDER BY d.obs_date DESC) AS rn
+      FROM runs r JOIN daily d ON d.station_id = r.station_id AND d.obs_date = r.target_date
+      WHERE r.step = 1 AND r.temp_pred IS NOT NULL AND d.temp_mean IS NOT NULL)
+SELECT station_id, obs_date, actual, predicted, predicted - actual AS error FROM p WHERE rn <= 90"""
+
+APPEND_ROWS_SQL = f"""WITH {T.DAILY_CTE}, {T.LATEST_ISSUE_CTE},
+c AS (SELECT {_COMPLETE_ROW} FROM latest)
+SELECT station_id, obs_date, temp_mean, precip_mm, day_type FROM daily
+UNION ALL SELECT station_id, obs_date, temp_mean, precip_mm, day_type FROM c"""
+
+HISTORY_WITH_FORECAST_SQL = f"""WITH {T.DAILY_CTE}, {T.LATEST_ISSUE_CTE},
+cut AS (SELECT station_id, max(obs_date) AS cutover_date FROM daily GROUP BY 1),
+o AS (SELECT station_id, obs_date, 'observed' AS origin, temp_mean, precip_mm FROM (
+        SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY obs_date DESC) AS rn FROM daily) WHERE rn <= 60),
+f AS (SELECT station_id, target_date AS obs_date, 'forecast' AS origin, temp_pred AS temp_mean, precip_pred AS precip_mm
+      FROM latest)
+SELECT u.*, cut.cutover_date FROM (SELECT * FROM o UNION ALL SELECT * FROM f) u JOIN cut USING (station_id)"""
+
+WRITE_FORECAST_CSV_SQL = f"""WITH {T.LATEST_ISSUE_CTE}
+SELECT station_id, target_date AS fecha, temp_pred AS temp_predicha, precip_pred AS precip_predicha, alert AS alerta
+FROM latest"""
+
+_RUNS = """r AS (SELECT run_id, target, model, position, station_id, mae, rmse,
+                  CASE WHEN isnan(r2) THEN NULL ELSE r2 END AS r2
+           FROM (SELECT DISTINCT ON (run_id, model, station_id) * FROM model_runs))"""
+
+BEST_MODEL_SQL = f"""WITH {_RUNS},
+b AS (SELECT *, row_number() OVER (PARTITION BY run_id, target, station_id ORDER BY r2 DESC, position) AS rn
+      FROM r WHERE r2 IS NOT NULL)
+SELECT run_id, target, station_id, model, position, mae, rmse, r2 FROM b WHERE rn = 1"""
+
+MODEL_LEADERBOARD_SQL = f"""WITH {_RUNS},
+p AS (SELECT run_id, target, model, position, CASE WHEN isnan(mae) THEN NULL ELSE mae END AS mae,
+             CASE WHEN isnan(rmse) THEN NULL ELSE rmse END AS rmse, r2 FROM r WHERE station_id IS NULL),
+w AS (SELECT target, model, count(*) AS n_wins FROM (
+        SELECT *, row_number() OVER (PARTITION BY run_id, target ORDER BY r2 DESC, position) AS rn
+        FROM p WHERE r2 IS NOT NULL) WHERE rn = 1 GROUP BY 1, 2),
+s AS (SELECT target, model, count(DISTINCT run_id) AS n_runs, avg(mae) AS mae_avg, avg(rmse) AS rmse_avg,
+             avg(r2) AS r2_avg FROM p GROUP BY 1, 2)
+SELECT s.target, s.model, s.n_runs, coalesce(w.n_wins, 0) AS n_wins, s.mae_avg, s.rmse_avg, s.r2_avg
+FROM s LEFT JOIN w USING (target, model)"""
+
+TOP_FEATURES_SQL = """WITH r AS (SELECT *, CAST(row_number() OVER (PARTITION BY run_id, model ORDER BY importance DESC, position)
+                                AS INTEGER) AS rank
+                FROM (SELECT DISTINCT ON (run_id, model, feature) * FROM feature_scores))
+SELECT run_id, model, rank, feature, position, importance, rank <= 3 AS highlight FROM r WHERE rank <= 15"""

@@ -150,3 +150,135 @@ def standardize(spark: SparkSession, root: str) -> DataFrame:
     z = M.standardize(rows, rows.where(F.col("split") == "train"), names)
     long = z.select(P.KEY, P.TIME, "split", *[F.col(f"z_{c}").alias(c) for c in names])
     return long.unpivot([P.KEY, P.TIME, "split"], names, "feature", "z").select(P.KEY, P.TIME, "feature", "split", "z")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) of the jobs above.
+
+_D = f"WITH {T.DAILY_CTE}"
+_W = "PARTITION BY station_id ORDER BY obs_date"
+
+
+def _full_sql(fn: str, col: str, n: int) -> str:
+    frame = f"({_W} ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING)"
+    return f"CASE WHEN count({col}) OVER {frame} = {n} THEN {fn}({col}) OVER {frame} END"
+
+
+def _features_sql(spec: W.FeatureSpec) -> list[tuple[str, str]]:
+    """(name, expression) of the spec's 18 features in SQL."""
+    t, names = spec.target, iter(spec.feature_names())
+    out = [(next(names), f"lag({t}, {k}) OVER ({_W})") for k in spec.lags]
+    out += [(next(names), _full_sql("avg", t, n)) for n in spec.means]
+    out.append((next(names), _full_sql("stddev_samp", t, spec.std)))
+    out.append((next(names), _full_sql("max", t, spec.extremes)))
+    out.append((next(names), _full_sql("min", t, spec.extremes)))
+    out += [
+        (next(names), "sin(2 * pi() * month(obs_date) / 12)"),
+        (next(names), "cos(2 * pi() * month(obs_date) / 12)"),
+        (next(names), "sin(2 * pi() * dayofyear(obs_date) / 365)"),
+        (next(names), "cos(2 * pi() * dayofyear(obs_date) / 365)"),
+    ]
+    out += [(next(names), f"lag({c}, 1) OVER ({_W})") for c in spec.covariates]
+    c, n = spec.covariate_mean
+    out.append((next(names), _full_sql("avg", c, n)))
+    return out
+
+
+def _build_features_cte(spec: W.FeatureSpec, name: str = "f") -> str:
+    feats = _features_sql(spec)
+    required = list(P.MEASURES) + ["day_type"]
+    wide = ", ".join(f"{e} AS {n}" for n, e in feats)
+    cond = " AND ".join([f"{c} IS NOT NULL" for c in ["label"] + [n for n, _ in feats] + required])
+    return f"""{name}_wide AS (SELECT station_id, obs_date, {spec.target} AS label, {', '.join(required)}, {wide} FROM daily),
+{name} AS (SELECT station_id, obs_date, label, {', '.join(n for n, _ in feats)} FROM {name}_wide WHERE {cond})"""
+
+
+_SPLIT = f"""{_D},
+{_build_features_cte(TEMP_SPEC)},
+s AS (SELECT *, CASE WHEN row_number() OVER ({_W}) <= floor(count(*) OVER (PARTITION BY station_id) * 0.8)
+                THEN 'train' ELSE 'test' END AS split FROM f)"""
+
+LAG_FEATURES_SQL = f"""{_D}
+SELECT station_id, obs_date, temp_mean, {', '.join(f'lag(temp_mean, {k}) OVER ({_W}) AS temp_mean_lag{k}' for k in P.TARGET_LAGS)}
+FROM daily"""
+
+TRAILING_MEAN_SQL = f"""{_D}
+SELECT station_id, obs_date, {_full_sql('avg', 'temp_mean', 7)} AS temp_mean_mean7,
+       {_full_sql('avg', 'temp_mean', 14)} AS temp_mean_mean14 FROM daily"""
+
+TRAILING_STD_SQL = f"""{_D}
+SELECT station_id, obs_date, {_full_sql('stddev_samp', 'temp_mean', 7)} AS temp_mean_std7 FROM daily"""
+
+TRAILING_EXTREMES_SQL = f"""{_D}
+SELECT station_id, obs_date, {_full_sql('max', 'temp_mean', 7)} AS temp_mean_max7,
+       {_full_sql('min', 'temp_mean', 7)} AS temp_mean_min7 FROM daily"""
+
+COVARIATE_LAGS_SQL = f"""{_D}
+SELECT station_id, obs_date, {', '.join(f'lag({c}, 1) OVER ({_W}) AS cov_{c}_lag1' for c in P.COVARIATE_LAGS)}
+FROM daily"""
+
+COVARIATE_TRAILING_MEAN_SQL = f"""{_D}
+SELECT station_id, obs_date, {_full_sql('avg', 'precip_mm', 7)} AS cov_precip_mm_mean7 FROM daily"""
+
+CALENDAR_LAG_FEATURES_SQL = f"""{_D}
+SELECT d.station_id, d.obs_date, d.temp_mean, {', '.join(f'l{k}.temp_mean AS temp_mean_day{k}' for k in P.TARGET_LAGS)}
+FROM daily d {' '.join(f'LEFT JOIN daily l{k} ON l{k}.station_id = d.station_id AND l{k}.obs_date = d.obs_date - {k}' for k in P.TARGET_LAGS)}"""
+
+BUILD_FEATURES_SQL = f"""{_D},
+{_build_features_cte(TEMP_SPEC)}
+SELECT * FROM f"""
+
+SELECT_FEATURES_SQL = f"""{_D},
+{_build_features_cte(RAIN_SPEC)}
+SELECT * FROM f"""
+
+_SHORT = W.FeatureSpec(prefix="").feature_names()
+
+BUILD_FEATURE_TABLES_SQL = f"""{_D},
+{_build_features_cte(W.FeatureSpec(P.TEMPERATURE, prefix=""), "ft")},
+{_build_features_cte(W.FeatureSpec(P.RAIN, prefix=""), "fr")}
+SELECT 'temp_mean' AS target, * FROM ft UNION ALL SELECT 'precip_mm' AS target, * FROM fr"""
+
+CHRONOLOGICAL_SPLIT_SQL = f"""{_SPLIT}
+SELECT station_id, obs_date, label, split FROM s"""
+
+SPLIT_SIZES_SQL = f"""{_SPLIT}
+SELECT station_id, split, count(*) AS n_rows, min(obs_date) AS first_date, max(obs_date) AS last_date
+FROM s GROUP BY 1, 2"""
+
+LATEST_ROW_SQL = f"""{_D},
+{_build_features_cte(TEMP_SPEC)},
+l AS (SELECT station_id, arg_max(obs_date, obs_date) AS last_date, arg_max(temp_mean, obs_date) AS temp_mean,
+             arg_max(precip_mm, obs_date) AS precip_mm FROM daily GROUP BY 1),
+lf AS (SELECT station_id, max(obs_date) AS last_feature_date FROM f GROUP BY 1)
+SELECT l.*, lf.last_feature_date FROM l LEFT JOIN lf USING (station_id)"""
+
+
+def _metrics_sql(pred: str, label: str = "label") -> str:
+    e = f"({pred} - {label})"
+    return f"""count(*) AS n, avg(abs{e}) AS mae, sqrt(avg({e} * {e})) AS rmse,
+       CASE WHEN regr_syy({label}, {pred}) = 0 THEN (CASE WHEN sum({e} * {e}) = 0 THEN 1.0 ELSE 0.0 END)
+            ELSE 1 - sum({e} * {e}) / regr_syy({label}, {pred}) END AS r2"""
+
+
+REGRESSION_METRICS_SQL = f"""{_D},
+{_build_features_cte(TEMP_SPEC)}
+SELECT station_id, {_metrics_sql('temp_mean_lag1')} FROM f GROUP BY station_id"""
+
+PERSISTENCE_BASELINE_METRICS_SQL = f"""{_SPLIT},
+t AS (SELECT * FROM s WHERE split = 'test')
+SELECT station_id, {_metrics_sql('temp_mean_mean7').replace('count(*) AS n', 'count(*) AS n_test')} FROM t GROUP BY station_id
+UNION ALL
+SELECT NULL AS station_id, {_metrics_sql('temp_mean_mean7').replace('count(*) AS n', 'count(*) AS n_test')} FROM t"""
+
+PREDICTION_RANGE_SQL = f"""{_SPLIT}
+SELECT station_id, min(least(label, temp_mean_lag1)) - 1 AS lo, max(greatest(label, temp_mean_lag1)) + 1 AS hi
+FROM s WHERE split = 'test' GROUP BY station_id"""
+
+_TEMP_NAMES = TEMP_SPEC.feature_names()
+
+STANDARDIZE_SQL = f"""{_SPLIT},
+long AS (SELECT * FROM (SELECT station_id, obs_date, split, {', '.join(_TEMP_NAMES)} FROM s)
+         UNPIVOT (value FOR feature IN ({', '.join(_TEMP_NAMES)}))),
+st AS (SELECT feature, avg(value) AS m, stddev_pop(value) AS sd FROM long WHERE split = 'train' GROUP BY feature)
+SELECT station_id, obs_date, feature, split, CASE WHEN sd = 0 THEN 0.0 ELSE (value - m) / sd END AS z
+FROM long JOIN st USING (feature)"""

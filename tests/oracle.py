@@ -55,8 +55,19 @@ def _plain(v):
     return v
 
 
+def _isnull(v) -> bool:
+    if v is None:
+        return True
+    if isinstance(v, (str, list, tuple, np.ndarray)):
+        return False
+    try:
+        return bool(pd.isna(v))
+    except (TypeError, ValueError):
+        return False
+
+
 def _sort_key(v):
-    if v is None or (isinstance(v, float) and math.isnan(v)):
+    if _isnull(v):
         return (0, "")
     if isinstance(v, (float, np.floating)):
         return (1, f"{round(float(v), 6) + 0.0:.6f}")
@@ -76,8 +87,7 @@ def compare(spark_df: pd.DataFrame, sql_df: pd.DataFrame, rel: float = 1e-9, abs
     rb = sorted((tuple(r) for r in b.itertuples(index=False)), key=lambda r: tuple(_sort_key(v) for v in r))
     for i, (x, y) in enumerate(zip(ra, rb)):
         for col, u, v in zip(a.columns, x, y):
-            nu = u is None or (isinstance(u, float) and math.isnan(u))
-            nv = v is None or (isinstance(v, float) and math.isnan(v))
+            nu, nv = _isnull(u), _isnull(v)
             if nu or nv:
                 if nu != nv:
                     problems.append(f"row {i} col {col}: {u!r} vs {v!r}")
