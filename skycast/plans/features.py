@@ -247,8 +247,8 @@ FROM s GROUP BY 1, 2"""
 
 LATEST_ROW_SQL = f"""{_D},
 {_build_features_cte(TEMP_SPEC)},
-l AS (SELECT station_id, arg_max(obs_date, obs_date) AS last_date, arg_max(temp_mean, obs_date) AS temp_mean,
-             arg_max(precip_mm, obs_date) AS precip_mm FROM daily GROUP BY 1),
+l AS (SELECT station_id, max(obs_date) AS last_date, arg_max_null(temp_mean, obs_date) AS temp_mean,
+             arg_max_null(precip_mm, obs_date) AS precip_mm FROM daily GROUP BY 1),
 lf AS (SELECT station_id, max(obs_date) AS last_feature_date FROM f GROUP BY 1)
 SELECT l.*, lf.last_feature_date FROM l LEFT JOIN lf USING (station_id)"""
 
