@@ -39,19 +39,27 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
 
     The folder name carries a fingerprint of the input files (path, size and
     modification time), so a rerun over unchanged inputs finds its earlier
-    outputs and changed inputs get a folder of their own.
+    outputs and changed inputs get a folder of their own. The session setting
+    ``skycast.workspace.tag`` keeps a set of runs apart from all others (for
+    example to time jobs from scratch).
     """
     digest = hashlib.sha1()
     for path in inputs:
         digest.update(path.encode())
         for status in list_status(spark, path):
             digest.update(f"{status[0]}:{status[1]}:{status[2]}".encode())
-    return f"{shared_root(spark)}/skycast/{job}/{digest.hexdigest()[:16]}"
+    return f"{base_folder(spark)}/{job}/{digest.hexdigest()[:16]}"
+
+
+def base_folder(spark: SparkSession) -> str:
+    """The folder under which jobs keep their saved outputs."""
+    tag = spark.conf.get("skycast.workspace.tag", None)
+    return f"{shared_root(spark)}/skycast" + (f"/tag={tag}" if tag else "")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A folder of its own for one run of a job."""
-    return f"{shared_root(spark)}/skycast/{job}/run-{uuid.uuid4().hex[:12]}"
+    return f"{base_folder(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
 def _fs(spark: SparkSession, path: str):
