@@ -224,6 +224,8 @@ def zone_climatology(daily_with_zone: DataFrame, zone_months: DataFrame) -> Data
         F.avg(P.TEMPERATURE).alias("temp_mean_avg"),
         F.avg(P.RAIN).alias("precip_mm_avg"),
     )
+    # One row per zone and month: the zone table has a fixed, small size, so this
+    # side is bounded by twelve rows per zone whatever the observations hold.
     levels = zone_months.select("zone_id", "month", "temp_level_c").dropDuplicates(["zone_id", "month"])
     return agg.join(F.broadcast(levels), ["zone_id", "month"], "left")
 

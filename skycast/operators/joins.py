@@ -23,6 +23,7 @@ def station_zones(stations: DataFrame) -> DataFrame:
 
 def station_wet_months(stations: DataFrame, climate_zones: DataFrame) -> DataFrame:
     """station_id to its zone's wet months (NULL when the zone is missing or unknown)."""
+    # One row per climate zone, a fixed and small set: safe to broadcast.
     zones = climate_zones.select("zone_id", "wet_months").dropDuplicates(["zone_id"])
     return station_zones(stations).join(F.broadcast(zones), "zone_id", "left").select(P.KEY, "wet_months")
 
@@ -33,6 +34,8 @@ def seasonal_baseline(daily: DataFrame, stations: DataFrame, climate_zones: Data
     months = zone_months.select("zone_id", "month", "temp_level_c", "rain_probability").dropDuplicates(["zone_id", "month"])
     zones = climate_zones.select("zone_id", "base_year", "temp_trend_c_per_year").dropDuplicates(["zone_id"])
     d = daily.join(station_zones(stations), P.KEY, "left").withColumn("month", F.month(P.TIME))
+    # Zone and zone-month parameters are bounded by the fixed set of climate zones
+    # (twelve rows per zone at most), so both are broadcast rather than shuffled.
     d = d.join(F.broadcast(months), ["zone_id", "month"], "left").join(F.broadcast(zones), "zone_id", "left")
     expected = F.col("temp_level_c") + F.col("temp_trend_c_per_year") * (F.year(P.TIME) - F.col("base_year"))
     return d.withColumn("expected_temp", expected)

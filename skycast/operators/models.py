@@ -133,9 +133,9 @@ def evaluate_model(name: str, fit, train: DataFrame, test: DataFrame, features:
     model = fit(train, features, label=label, **params)
     preds = predict(model, test, list(keys) + [label])
     metrics = regression_metrics(preds, label, "prediction", by=[])
-    counts = train.agg(F.count(F.lit(1)).alias("n_train"))
-    metrics = metrics.crossJoin(counts).select(
-        F.lit(name).alias("model"), "n_train", F.col("n").alias("n_test"), "mae", "rmse", "r2")
+    n_train = train.count()
+    metrics = metrics.select(F.lit(name).alias("model"), F.lit(n_train).cast("long").alias("n_train"),
+                             F.col("n").alias("n_test"), "mae", "rmse", "r2")
     return Evaluation(name, model, preds, metrics)
 
 
