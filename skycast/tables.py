@@ -33,21 +33,23 @@ def clean_measures(df: DataFrame, measures=P.MEASURES) -> DataFrame:
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column], partition_by: list[str] | None = None) -> DataFrame:
     """Keep, per key, the first row under ``order`` (newest first, for example).
 
-    The rows are shuffled once on ``partition_by`` (a prefix of the keys,
-    by default the first key) and sorted by keys and order, so a later window or
-    aggregate on that prefix reuses both the partitioning and the sort.
-    The row count of a group does not matter: nothing is collected per group.
+    By default the rows are shuffled on the whole key, so no single value of
+    one key column (a station that delivers a third of all rows) lands in one
+    task, and Spark keeps only each key's first row per input partition before
+    the shuffle. ``partition_by`` may name a prefix of the keys instead, so a
+    later window on that prefix reuses the partitioning and sort; use it only
+    where the rows per prefix value are bounded.
+    Nothing is collected per group.
     """
-    part = partition_by or keys[:1]
+    part = partition_by or list(keys)
     rest = [k for k in keys if k not in part]
     w = Window.partitionBy(*part).orderBy(*[F.col(k) for k in rest], *order)
-    prev = [F.lag(k).over(w) for k in rest]
     if rest:
-        first = F.lit(False)
-        for k, p in zip(rest, prev):
-            first = first | p.isNull() | (p != F.col(k))
+        prev = [F.lag(k).over(w) for k in rest]
         # The first row of a partition has every lag NULL.
-        is_first = first
+        is_first = F.lit(False)
+        for k, p in zip(rest, prev):
+            is_first = is_first | p.isNull() | (p != F.col(k))
     else:
         is_first = F.row_number().over(w) == 1
     return df.withColumn("_first", is_first).where("_first").drop("_first")
