@@ -14,8 +14,14 @@ DELIVERY_KEY = [P.KEY, P.TIME, "ingested_at"]
 
 
 def distinct_deliveries(observations: DataFrame) -> DataFrame:
-    """One row per (station_id, obs_date, ingested_at); such rows are exact copies."""
-    return observations.dropDuplicates(DELIVERY_KEY)
+    """One row per (station_id, obs_date, ingested_at).
+
+    A delivery's key determines the whole row (a repeated delivery is an exact
+    copy), so whole-row ``distinct`` gives one row per key; unlike keeping the
+    first row per key it runs as a hash aggregate, with no sort on either side
+    of the shuffle.
+    """
+    return observations.distinct()
 
 
 CALENDAR_CHECKS = (

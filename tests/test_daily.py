@@ -38,3 +38,16 @@ def test_latest_delivery_wins_whole_row(spark):
     assert out[(2, d1)].temp_mean is None
     assert out[(1, d1)].day_type == " Llovizna"
     assert (2, dt.date(1970, 1, 1)) in out
+
+
+def test_validated_tables_split_the_checked_deliveries(spark, data_root):
+    from skycast.plans import ingest
+
+    folder = f"{data_root}/odd"
+    checked = ingest.observation_validation(spark, folder)
+    clean, quarantine = ingest.validated_tables(spark, folder)
+    assert dict(checked.schema.fields and [(f.name, f.dataType.typeName()) for f in checked.schema.fields])["valid"] == "boolean"
+    assert clean.count() == checked.where("valid").count()
+    assert quarantine.count() == checked.where("not valid").count()
+    assert quarantine.where("reason is null").count() == 0
+    assert clean.columns == spark.read.parquet(f"{folder}/observations.parquet").columns
