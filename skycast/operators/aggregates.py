@@ -239,6 +239,32 @@ def seasonal_anomaly(baseline: DataFrame, key=P.KEY) -> DataFrame:
     )
 
 
+def warming_trend(baseline: DataFrame, key=P.KEY, ranges=P.VALID_RANGES) -> DataFrame:
+    """Per station: the least-squares trend (degrees per year) of the daily departure
+    of temperature from its zone's level for the month, against the date in years,
+    beside the trend the zone's parameters state.
+
+    Only temperatures inside the valid range and days inside the observation
+    span count, so sentinel values and misdated rows far from the rest do not
+    bend the line. One partially aggregated pass per station; a station with a
+    single usable day has no trend (NULL).
+    """
+    lo, hi = ranges[P.TEMPERATURE]
+    t = F.col(P.TEMPERATURE)
+    d = baseline.where(t.between(lo, hi) & F.col("temp_level_c").isNotNull() & in_span())
+    years = F.unix_date(P.TIME) / F.lit(365.25)
+    departure = t - F.col("temp_level_c")
+    out = d.groupBy(key, "zone_id").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.min(P.TIME).alias("first_date"),
+        F.max(P.TIME).alias("last_date"),
+        F.regr_slope(departure, years).alias("trend_c_per_year"),
+        F.regr_r2(departure, years).alias("r2"),
+        F.max("temp_trend_c_per_year").alias("zone_trend_c_per_year"),
+    )
+    return out.withColumn("trend_gap", F.col("trend_c_per_year") - F.col("zone_trend_c_per_year"))
+
+
 def approx_monthly_quantiles(daily: DataFrame, col: str = P.TEMPERATURE, accuracy: int = 10_000, key=P.KEY) -> DataFrame:
     """Approximate quartiles per station and calendar month (rank error at most n / accuracy)."""
     d = daily.where(F.col(col).isNotNull())

@@ -166,6 +166,14 @@ def seasonal_anomaly(spark: SparkSession, root: str) -> DataFrame:
     return A.seasonal_anomaly(b)
 
 
+def station_warming_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per station, the observed warming trend of temperature departures from the zone's
+    monthly level, beside the zone's stated trend and their gap."""
+    b = J.seasonal_baseline(_daily(spark, root), T.read_table(spark, root, "stations"),
+                            T.read_table(spark, root, "climate_zones"), T.read_table(spark, root, "zone_months"))
+    return A.warming_trend(b)
+
+
 def approx_monthly_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate temperature quartiles per station and calendar month."""
     return A.approx_monthly_quantiles(_daily(spark, root))
@@ -374,6 +382,17 @@ SELECT station_id, CAST(year(obs_date) AS INTEGER) AS year, {_MONTH} AS month, c
        avg(temp_mean - expected_temp) AS anomaly
 FROM b WHERE temp_mean IS NOT NULL AND expected_temp IS NOT NULL GROUP BY 1, 2, 3"""
 
+STATION_WARMING_TREND_SQL = f"""{_BASELINE},
+t AS (SELECT b.*, cz.temp_trend_c_per_year AS zone_trend FROM b LEFT JOIN climate_zones cz USING (zone_id))
+SELECT station_id, zone_id, count(*) AS n_days, min(obs_date) AS first_date, max(obs_date) AS last_date,
+       regr_slope(temp_mean - temp_level_c, (obs_date - DATE '1970-01-01') / 365.25) AS trend_c_per_year,
+       regr_r2(temp_mean - temp_level_c, (obs_date - DATE '1970-01-01') / 365.25) AS r2,
+       max(zone_trend) AS zone_trend_c_per_year,
+       regr_slope(temp_mean - temp_level_c, (obs_date - DATE '1970-01-01') / 365.25) - max(zone_trend) AS trend_gap
+FROM t WHERE temp_mean BETWEEN {P.VALID_RANGES[P.TEMPERATURE][0]} AND {P.VALID_RANGES[P.TEMPERATURE][1]}
+  AND temp_level_c IS NOT NULL AND obs_date BETWEEN DATE '{P.SPAN_START}' AND DATE '{P.SPAN_END}'
+GROUP BY 1, 2"""
+
 _CAL_CHECK = [
     ("year", "year(obs_date)"), ("month", "month(obs_date)"), ("day", "day(obs_date)"),
     ("weekday", "isodow(obs_date) - 1"), ("day_of_year", "dayofyear(obs_date)"),

@@ -65,3 +65,33 @@ def test_active_stations_exact_when_small(spark):
     day = dt.date(2020, 5, 5)
     obs = spark.createDataFrame([(s, day) for s in range(1, 98)] + [(1, day)], "station_id long, obs_date date")
     assert A.approx_active_stations(obs).first().n_stations == 97
+
+
+def test_warming_trend_recovers_a_planted_slope(spark):
+    import datetime as dt
+
+    import numpy as np
+
+    from skycast.operators.aggregates import warming_trend
+
+    schema = ("station_id long, obs_date date, temp_mean double, zone_id long, temp_level_c double, "
+              "temp_trend_c_per_year double")
+    rows, xs, ys = [], [], []
+    d0 = dt.date(2019, 1, 1)
+    for i in range(0, 900, 7):
+        d = d0 + dt.timedelta(days=i)
+        level = 10.0 + d.month
+        temp = level + 0.25 * ((d - dt.date(1970, 1, 1)).days / 365.25 - 49) + (0.3 if i % 2 else -0.3)
+        rows.append((1, d, temp, 5, level, 0.2))
+        xs.append((d - dt.date(1970, 1, 1)).days / 365.25)
+        ys.append(temp - level)
+    rows.append((1, dt.date(2020, 6, 1), -9999.0, 5, 16.0, 0.2))   # sentinel, out of range
+    rows.append((1, dt.date(1970, 1, 1), 40.0, 5, 11.0, 0.2))      # misdated, outside the span
+    rows.append((2, dt.date(2020, 1, 1), 12.0, 5, 11.0, 0.2))      # a single usable day
+    rows.append((2, dt.date(2020, 1, 2), None, 5, 11.0, 0.2))
+    got = {r.station_id: r for r in warming_trend(spark.createDataFrame(rows, schema)).collect()}
+    slope, _ = np.polyfit(xs, ys, 1)
+    assert got[1].n_days == len(xs)
+    assert abs(got[1].trend_c_per_year - slope) < 1e-9
+    assert abs(got[1].trend_gap - (slope - 0.2)) < 1e-9
+    assert got[2].n_days == 1 and got[2].trend_c_per_year is None
