@@ -74,6 +74,42 @@ def forecast_verification(daily: DataFrame, forecasts: DataFrame) -> DataFrame:
                       r2_column(F.col("_sse"), F.col("_sst")).alias("temp_r2"), "n_rain", "rain_mae")
 
 
+def forecast_skill(daily: DataFrame, forecasts: DataFrame, station_zones: DataFrame,
+                   ranges=P.VALID_RANGES) -> DataFrame:
+    """Temperature forecasts against persistence, per climate zone and lead day.
+
+    Persistence predicts every target day of an issue with the temperature
+    observed on the issue day. A pair counts when the forecast, the target day's
+    observation and the issue day's observation are all present, the
+    observations inside the valid range. ``skill`` is ``1 - SSE_forecast /
+    SSE_persistence`` (NULL when persistence is exact): above 0 the forecast
+    beats yesterday's value, and the lead day where it falls to 0 is the useful
+    horizon. Both joins are on station and date, so no key gathers more than
+    one day's rows.
+    """
+    lo, hi = ranges[P.TEMPERATURE]
+    obs = daily.where(F.col(P.TEMPERATURE).between(lo, hi)).select(P.KEY, P.TIME, P.TEMPERATURE)
+    actual = obs.select(P.KEY, F.col(P.TIME).alias("target_date"), F.col(P.TEMPERATURE).alias("actual"))
+    base = obs.select(P.KEY, F.col(P.TIME).alias("issued_on"), F.col(P.TEMPERATURE).alias("persisted"))
+    pairs = (forecasts.where(F.col("temp_pred").isNotNull())
+             .select(P.KEY, "issued_on", "target_date", "step", "temp_pred")
+             .join(actual, [P.KEY, "target_date"]).join(base, [P.KEY, "issued_on"])
+             .join(station_zones, P.KEY, "left"))
+    ef = F.col("temp_pred") - F.col("actual")
+    ep = F.col("persisted") - F.col("actual")
+    out = pairs.groupBy("zone_id", "step").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.avg(F.abs(ef)).alias("forecast_mae"),
+        F.sqrt(F.avg(ef * ef)).alias("forecast_rmse"),
+        F.avg(F.abs(ep)).alias("persistence_mae"),
+        F.sqrt(F.avg(ep * ep)).alias("persistence_rmse"),
+        F.sum(ef * ef).alias("_sse_f"),
+        F.sum(ep * ep).alias("_sse_p"),
+    )
+    skill = F.when(F.col("_sse_p") > 0, F.lit(1.0) - F.col("_sse_f") / F.col("_sse_p"))
+    return out.withColumn("skill", skill).drop("_sse_f", "_sse_p")
+
+
 def append_rows(history: DataFrame, new_rows: DataFrame) -> DataFrame:
     """History followed by new rows, matched by column name; nothing is deduplicated."""
     return history.unionByName(new_rows)

@@ -52,6 +52,14 @@ def forecast_verification(spark: SparkSession, root: str) -> DataFrame:
     return J.forecast_verification(T.load_daily(spark, root), runs)
 
 
+def forecast_skill_by_lead(spark: SparkSession, root: str) -> DataFrame:
+    """Issued temperature forecasts against persistence per climate zone and lead day:
+    errors of both and the forecast's skill (above 0 = better than the issue day's value)."""
+    runs = T.latest_forecast_runs(_archive(spark, root))
+    zones = J.station_zones(T.read_table(spark, root, "stations"))
+    return J.forecast_skill(T.load_daily(spark, root), runs, zones)
+
+
 def actual_vs_predicted(spark: SparkSession, root: str) -> DataFrame:
     """Each station's last 90 one-day-ahead predictions beside the observed temperature."""
     runs = T.latest_forecast_runs(_archive(spark, root))
@@ -136,6 +144,19 @@ SELECT model_temp, step, n_temp, temp_mae, temp_rmse,
        CASE WHEN sst IS NULL THEN NULL WHEN sst = 0 THEN (CASE WHEN sse = 0 THEN 1.0 ELSE 0.0 END) ELSE 1 - sse / sst END AS temp_r2,
        n_rain, rain_mae FROM a"""
 
+FORECAST_SKILL_BY_LEAD_SQL = f"""WITH {T.DAILY_CTE}, {T.LATEST_RUNS_CTE},
+o AS (SELECT station_id, obs_date, temp_mean FROM daily
+      WHERE temp_mean BETWEEN {P.VALID_RANGES[P.TEMPERATURE][0]} AND {P.VALID_RANGES[P.TEMPERATURE][1]}),
+p AS (SELECT s.zone_id, r.step, r.temp_pred - a.temp_mean AS ef, b.temp_mean - a.temp_mean AS ep
+      FROM runs r JOIN o a ON a.station_id = r.station_id AND a.obs_date = r.target_date
+      JOIN o b ON b.station_id = r.station_id AND b.obs_date = r.issued_on
+      LEFT JOIN stations s ON s.station_id = r.station_id
+      WHERE r.temp_pred IS NOT NULL)
+SELECT zone_id, step, count(*) AS n_pairs, avg(abs(ef)) AS forecast_mae, sqrt(avg(ef * ef)) AS forecast_rmse,
+       avg(abs(ep)) AS persistence_mae, sqrt(avg(ep * ep)) AS persistence_rmse,
+       CASE WHEN sum(ep * ep) > 0 THEN 1 - sum(ef * ef) / sum(ep * ep) END AS skill
+FROM p GROUP BY 1, 2"""
+
 ACTUAL_VS_PREDICTED_SQL = f"""WITH {T.DAILY_CTE}, {T.LATEST_RUNS_CTE},
 p AS (SELECT d.station_id, d.obs_date, d.temp_mean AS actual, r.temp_pred AS predicted,
              row_number() OVER (PARTITION BY d.station_id ORDER BY d.obs_date DESC) AS rn
