@@ -265,6 +265,33 @@ def warming_trend(baseline: DataFrame, key=P.KEY, ranges=P.VALID_RANGES) -> Data
     return out.withColumn("trend_gap", F.col("trend_c_per_year") - F.col("zone_trend_c_per_year"))
 
 
+def feature_drift(split_rows: DataFrame, features: list[str], key=P.KEY) -> DataFrame:
+    """Per station and feature: mean and sample deviation of the training rows and of
+    the held-out rows, the held-out mean's shift in training deviations, and the
+    ratio of the deviations (NULL where the training values are constant).
+
+    A large shift flags a station whose recent inputs moved away from what the
+    models were fitted on. One partially aggregated pass over the long form.
+    """
+    long = split_rows.unpivot([key, "split"], list(features), "feature", "value")
+    train = F.col("split") == "train"
+    test = F.col("split") == "test"
+    out = long.groupBy(key, "feature").agg(
+        F.count(F.when(train, F.col("value"))).alias("n_train"),
+        F.avg(F.when(train, F.col("value"))).alias("train_mean"),
+        F.stddev_samp(F.when(train, F.col("value"))).alias("train_std"),
+        F.count(F.when(test, F.col("value"))).alias("n_test"),
+        F.avg(F.when(test, F.col("value"))).alias("test_mean"),
+        F.stddev_samp(F.when(test, F.col("value"))).alias("test_std"),
+    )
+    varies = F.col("train_std") > 0
+    return out.select(
+        key, "feature", "n_train", "train_mean", "train_std", "n_test", "test_mean", "test_std",
+        F.when(varies, (F.col("test_mean") - F.col("train_mean")) / F.col("train_std")).alias("mean_shift"),
+        F.when(varies, F.col("test_std") / F.col("train_std")).alias("std_ratio"),
+    )
+
+
 def approx_monthly_quantiles(daily: DataFrame, col: str = P.TEMPERATURE, accuracy: int = 10_000, key=P.KEY) -> DataFrame:
     """Approximate quartiles per station and calendar month (rank error at most n / accuracy)."""
     d = daily.where(F.col(col).isNotNull())

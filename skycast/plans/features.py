@@ -152,6 +152,12 @@ def standardize(spark: SparkSession, root: str) -> DataFrame:
     return long.unpivot([P.KEY, P.TIME, "split"], names, "feature", "z").select(P.KEY, P.TIME, "feature", "split", "z")
 
 
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and temperature feature: training versus held-out mean and deviation,
+    with the held-out mean's shift in training deviations."""
+    return A.feature_drift(split_rows(spark, root), TEMP_SPEC.feature_names())
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) of the jobs above.
 
 _D = f"WITH {T.DAILY_CTE}"
@@ -282,3 +288,15 @@ long AS (SELECT * FROM (SELECT station_id, obs_date, split, {', '.join(_TEMP_NAM
 st AS (SELECT feature, avg(value) AS m, stddev_pop(value) AS sd FROM long WHERE split = 'train' GROUP BY feature)
 SELECT station_id, obs_date, feature, split, CASE WHEN sd = 0 THEN 0.0 ELSE (value - m) / sd END AS z
 FROM long JOIN st USING (feature)"""
+
+_DRIFT_STATS = ", ".join(
+    f"{fn}(CASE WHEN split = '{part}' THEN value END) AS {name}"
+    for part in ("train", "test")
+    for fn, name in (("count", f"n_{part}"), ("avg", f"{part}_mean"), ("stddev_samp", f"{part}_std")))
+
+FEATURE_DRIFT_SQL = f"""{_SPLIT},
+long AS (SELECT * FROM (SELECT station_id, split, {', '.join(_TEMP_NAMES)} FROM s)
+         UNPIVOT (value FOR feature IN ({', '.join(_TEMP_NAMES)}))),
+a AS (SELECT station_id, feature, {_DRIFT_STATS} FROM long GROUP BY 1, 2)
+SELECT *, CASE WHEN train_std > 0 THEN (test_mean - train_mean) / train_std END AS mean_shift,
+       CASE WHEN train_std > 0 THEN test_std / train_std END AS std_ratio FROM a"""

@@ -95,3 +95,29 @@ def test_warming_trend_recovers_a_planted_slope(spark):
     assert abs(got[1].trend_c_per_year - slope) < 1e-9
     assert abs(got[1].trend_gap - (slope - 0.2)) < 1e-9
     assert got[2].n_days == 1 and got[2].trend_c_per_year is None
+
+
+def test_feature_drift_matches_numpy(spark):
+    import numpy as np
+
+    from skycast.operators.aggregates import feature_drift
+
+    rng = np.random.default_rng(7)
+    rows = []
+    for station in (1, 2):
+        for i in range(40):
+            split = "train" if i < 30 else "test"
+            a = float(rng.normal(10 + (3 if split == "test" and station == 2 else 0), 2))
+            rows.append((station, split, a, 5.0))             # b is constant
+    df = spark.createDataFrame(rows, "station_id long, split string, a double, b double")
+    got = {(r.station_id, r.feature): r for r in feature_drift(df, ["a", "b"]).collect()}
+    assert len(got) == 4
+    for station in (1, 2):
+        tr = np.array([r[2] for r in rows if r[0] == station and r[1] == "train"])
+        te = np.array([r[2] for r in rows if r[0] == station and r[1] == "test"])
+        g = got[(station, "a")]
+        assert (g.n_train, g.n_test) == (30, 10)
+        assert abs(g.mean_shift - (te.mean() - tr.mean()) / tr.std(ddof=1)) < 1e-9
+        assert abs(g.std_ratio - te.std(ddof=1) / tr.std(ddof=1)) < 1e-9
+        assert got[(station, "b")].mean_shift is None and got[(station, "b")].train_std == 0.0
+    assert got[(2, "a")].mean_shift > got[(1, "a")].mean_shift
