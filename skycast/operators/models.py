@@ -65,11 +65,16 @@ def fit_gradient_boosting(train: DataFrame, features: list[str], label: str = "l
 
 def standardization_stats(train: DataFrame, features: list[str]) -> dict[str, tuple[float, float]]:
     """Training mean and population deviation of each feature (one aggregate pass)."""
-    aggs = []
-    for c in features:
+    return _column_stats(train, features)[0]
+
+
+def _column_stats(train: DataFrame, cols: list[str], count_of: str | None = None):
+    """({column: (mean, population deviation)}, non-null count of ``count_of``) in one pass."""
+    aggs = [F.count(count_of if count_of else F.lit(1)).alias("_n")]
+    for c in cols:
         aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}")]
     row = train.agg(*aggs).first()
-    return {c: (float(row[f"m_{c}"] or 0.0), float(row[f"s_{c}"] or 0.0)) for c in features}
+    return {c: (float(row[f"m_{c}"] or 0.0), float(row[f"s_{c}"] or 0.0)) for c in cols}, int(row["_n"])
 
 
 def standardizer(stats: dict[str, tuple[float, float]], prefix: str = "z_") -> SQLTransformer:
@@ -90,9 +95,9 @@ def standardize(df: DataFrame, train: DataFrame, features: list[str]) -> DataFra
 
 def fit_ridge(train: DataFrame, features: list[str], label: str = "label", alpha: float = 1.0) -> PipelineModel:
     """L2-penalised linear model on features standardised with the training statistics."""
-    stats = standardization_stats(train, features)
-    agg = train.agg(F.count(label).alias("n"), F.stddev_pop(label).alias("sy")).first()
-    n, sy = int(agg["n"]), float(agg["sy"] or 0.0)
+    # Feature and label statistics come from one pass over the training rows.
+    stats, n = _column_stats(train, list(features) + [label], count_of=label)
+    sy = stats.pop(label)[1]
     reg = alpha * sy / n if n and sy > 0 else 0.0
     scaler = standardizer(stats)
     z = [f"z_{c}" for c in features]
