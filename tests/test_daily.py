@@ -51,3 +51,27 @@ def test_validated_tables_split_the_checked_deliveries(spark, data_root):
     assert quarantine.count() == checked.where("not valid").count()
     assert quarantine.where("reason is null").count() == 0
     assert clean.columns == spark.read.parquet(f"{folder}/observations.parquet").columns
+
+
+def test_daily_dedup_spreads_a_hot_station_over_its_days(spark):
+    import datetime as dt
+
+    from skycast import tables as T
+
+    # Made up for the test: station 1 delivers every day five times (four exact
+    # repeats and one later correction); station 2 delivers once a day.
+    rows = []
+    for i in range(60):
+        day = dt.date(2024, 1, 1) + dt.timedelta(days=i)
+        first = dt.datetime(2024, 1, 2) + dt.timedelta(days=i)
+        for _ in range(4):
+            rows.append((1, day, 10.0, first))
+        rows.append((1, day, 11.0, first + dt.timedelta(hours=5)))
+        rows.append((2, day, float("nan"), first))
+    obs = spark.createDataFrame(rows, "station_id long, obs_date date, temp_mean double, ingested_at timestamp")
+    daily = T.latest_per_key(obs, ["station_id", "obs_date"], [obs.ingested_at.desc()])
+    got = daily.groupBy("station_id").agg({"*": "count", "temp_mean": "max"}).orderBy("station_id").collect()
+    assert [(r[0], r[1]) for r in got] == [(1, 60), (2, 60)]
+    assert got[0]["max(temp_mean)"] == 11.0
+    plan = daily._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(station_id" in plan and "obs_date" in plan.split("hashpartitioning(")[1].split(")")[0]
