@@ -125,15 +125,21 @@ def choose_landmarks(toxic: list[list[str]], clean: list[list[str]], most: int =
     clean_words = Counter(w for d in clean for w in {marked(x) for x in d})
     common = {w for w, n in clean_words.items() if n > 0.01 * len(clean)}
 
-    def pieces(word: str) -> set[str]:
-        return {word[i : i + n] for n in range(4, 9) for i in range(len(word) - n + 1)} if len(word) <= 40 else set()
+    def pieces(word: str, lengths: range = range(4, 9)) -> set[str]:
+        return {word[i : i + n] for n in lengths for i in range(len(word) - n + 1)} if len(word) <= 40 else set()
 
+    own_words = [{marked(x) for x in d} - common for d in toxic]
     holders: dict[str, set[int]] = defaultdict(set)
-    for i, d in enumerate(toxic):
-        for w in {marked(x) for x in d} - common:
-            for p in pieces(w):
-                holders[p].add(i)
-    holders = {p: own for p, own in holders.items() if len(own) >= max(3, 0.01 * len(toxic))}
+    for n in range(4, 9):  # one length at a time, as most pieces are in one document only
+        lengths, counts = range(n, n + 1), Counter()
+        for d in own_words:
+            counts.update({p for w in d for p in pieces(w, lengths)})
+        often = {p for p, many in counts.items() if many >= max(3, 0.01 * len(toxic))}
+        del counts
+        for i, d in enumerate(own_words):
+            for w in d:
+                for p in pieces(w, lengths) & often:
+                    holders[p].add(i)
     elsewhere: Counter = Counter()
     for w, n in clean_words.items():
         for p in pieces(w) & holders.keys():
@@ -166,7 +172,7 @@ def fit_linear(x: np.ndarray, y: np.ndarray, rounds: int = 400, cost: float = 1e
     return mean[:-1], float(mean[-1])
 
 
-def fit(labelled: DataFrame, max_toxic: int = 1500, max_clean: int = 3000) -> Machine:
+def fit(labelled: DataFrame, max_toxic: int = 800, max_clean: int = 1600) -> Machine:
     """Learn from rows with a ``text`` and a ``toxic`` of 0 or 1, at most as many of each as
     stated; the rest of a larger table isn't looked at. Without toxic or clean rows every
     text gets the same score."""
@@ -214,7 +220,7 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def machine_for(spark: SparkSession, folder: str, max_toxic: int = 1500, max_clean: int = 3000) -> Machine:
+def machine_for(spark: SparkSession, folder: str, max_toxic: int = 800, max_clean: int = 1600) -> Machine:
     """The machine that the labels of a folder of tables teach. The labelled documents are
     chosen by a hash of their id, so only few texts are gathered."""
     labels = read(spark, folder, "labels").where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
