@@ -47,22 +47,33 @@ def codes(texts: list[str], width: int, fill: int) -> np.ndarray:
 
 
 def kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Gap-weighted subsequence kernel of order three between all rows of two tables of
+    """Gap-weighted subsequence kernel of order three between equal rows of two tables of
     character codes, padded with different negative numbers."""
-    q = b.shape[1]
-    steps = np.arange(q)
+    steps = np.arange(b.shape[1])
     reach = np.where(steps[None, :] >= steps[:, None], DECAY ** (2.0 + steps[None, :] - steps[:, None]), 0).astype(np.float32)
-    prefix = [np.ones((len(a), len(b), q + 1), np.float32), *(np.zeros((len(a), len(b), q + 1), np.float32) for _ in range(ORDER - 1))]
-    total = np.zeros((len(a), len(b)), np.float32)
+    prefix = [np.ones((len(b), len(steps) + 1), np.float32), *(np.zeros((len(b), len(steps) + 1), np.float32) for _ in range(ORDER - 1))]
+    total = np.zeros(len(b), np.float32)
     for i in range(a.shape[1]):
-        same = (a[:, i, None, None] == b[None]).astype(np.float32)
-        total += DECAY**2 * (same * prefix[-1][..., :-1]).sum(-1)
+        same = (a[:, i, None] == b).astype(np.float32)
+        total += DECAY**2 * (same * prefix[-1][:, :-1]).sum(1)
         for k in range(ORDER - 1, 0, -1):
             prefix[k] *= DECAY
-            prefix[k][..., 1:] += (same * prefix[k - 1][..., :-1]) @ reach
+            prefix[k][:, 1:] += (same * prefix[k - 1][:, :-1]) @ reach
     return total
 
 
+def letters(table: np.ndarray) -> np.ndarray:
+    """The set of characters of each row, as bits; a few rare characters share a bit."""
+    return np.bitwise_or.reduce(np.where(table < 0, 0, np.uint64(1) << (table % 64).astype(np.uint64)), axis=1)
+
+
+def kernel_table(table: np.ndarray) -> np.ndarray:
+    """The kernel between all landmarks."""
+    n = len(table)
+    left, right = np.repeat(np.arange(n), n), np.tile(np.arange(n), n)
+    return kernel(np.where(table < 0, -1, table)[left], table[right]).reshape(n, n)
+
+
 @dataclass
 class Machine:
     """What scoring needs; small enough to go with every task."""
@@ -75,13 +86,14 @@ class Machine:
 
     def __post_init__(self):
         self.table = codes(self.landmarks, max(map(len, self.landmarks), default=1), -2)
-        own = kernel(np.where(self.table < 0, -1, self.table), self.table) if self.landmarks else np.zeros((0, 0))
-        self.size = np.diag(own).copy()
+        self.own = kernel_table(self.table)
+        self.size, self.letters = np.diag(self.own), letters(self.table)
         self.known: dict[str, np.ndarray] = {}
         self.seen: set[str] = set()
 
     def likeness(self, words_: list[str]) -> np.ndarray:
-        """From 0 to 1: how much of each landmark each marked word has."""
+        """From 0 to 1: how much of each landmark each marked word has. A word that lacks more
+        than one of its characters has nothing of it."""
         out = np.zeros((len(words_), len(self.landmarks)), np.float32)
         pieces, owner = [], []
         for i, w in enumerate(words_):
@@ -89,8 +101,10 @@ class Machine:
             pieces += own
             owner += [i] * len(own)
         for i in range(0, len(pieces), 4096):
-            near = kernel(codes(pieces[i : i + 4096], LONGEST, -1), self.table) / self.size
-            np.maximum.at(out, owner[i : i + 4096], np.minimum(near, 1))
+            table = codes(pieces[i : i + 4096], LONGEST, -1)
+            word, mark = np.nonzero(np.bitwise_count(self.letters[None] & ~letters(table)[:, None]) <= 1)
+            near = kernel(table[word], self.table[mark]) / self.size[mark]
+            np.maximum.at(out, (np.array(owner[i : i + 4096])[word], mark), np.minimum(near, 1))
         return np.where(out < LEAST, 0, out)
 
     def features(self, text: str) -> np.ndarray:
@@ -187,7 +201,7 @@ def fit(labelled: DataFrame, max_toxic: int = 800, max_clean: int = 1600) -> Mac
     x = np.stack([machine.features(" ".join(d)) for d in toxic + clean])
     y = np.r_[np.ones(len(toxic)), -np.ones(len(clean))]
     # Nyström: the landmarks' own kernel makes of likenesses coordinates with the kernel's geometry.
-    own = kernel(np.where(machine.table < 0, -1, machine.table), machine.table) / np.sqrt(np.outer(machine.size, machine.size))
+    own = machine.own / np.sqrt(np.outer(machine.size, machine.size))
     values, vectors = np.linalg.eigh(own.astype(float))
     root = vectors @ np.diag(1 / np.sqrt(np.maximum(values, 0.05))) @ vectors.T
     w, bias = fit_linear(x @ root, y)
