@@ -300,21 +300,14 @@ def approx_monthly_quantiles(daily: DataFrame, col: str = P.TEMPERATURE, accurac
         key, "month", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
 
 
-def approx_active_stations(observations: DataFrame, exact_below: int = 100, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct stations reporting per day, exact for small counts.
+def approx_active_stations(observations: DataFrame) -> DataFrame:
+    """Distinct stations reporting per day.
 
-    A HyperLogLog sketch per day gives the count in one partially aggregated
-    pass. Days whose estimate is small enough that the true count could be below
-    ``exact_below`` are recounted exactly; those days carry few rows, so the
-    recount is cheap and no day is dropped or capped.
+    Repeated (day, station) pairs go before the days are counted, so the count is exact
+    for every day, from one scan and without gathering a day's stations.
     """
-    obs = observations.where(in_span()).select(P.TIME, P.KEY)
-    approx = obs.groupBy(P.TIME).agg(F.approx_count_distinct(P.KEY, rsd).alias("approx"))
-    margin = int(exact_below * (1 + 10 * rsd)) + 10
-    small = approx.where(F.col("approx") < margin).select(P.TIME)
-    exact = obs.join(small, P.TIME, "left_semi").groupBy(P.TIME).agg(F.countDistinct(P.KEY).alias("exact"))
-    return approx.join(exact, P.TIME, "left").select(
-        P.TIME, F.coalesce(F.col("exact"), F.col("approx")).cast("long").alias("n_stations"))
+    pairs = observations.where(in_span()).select(P.TIME, P.KEY).distinct()
+    return pairs.groupBy(P.TIME).agg(F.count(P.KEY).alias("n_stations"))
 
 
 def approx_lateness_quantiles(observations: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -180,7 +180,7 @@ def approx_monthly_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_active_stations(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct stations reporting per day (exact for small counts)."""
+    """Distinct stations reporting per day."""
     return A.approx_active_stations(T.read_table(spark, root, "observations"))
 
 

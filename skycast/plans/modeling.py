@@ -25,6 +25,16 @@ CANDIDATES = {P.TEMPERATURE: P.TEMPERATURE_CANDIDATES, P.RAIN: P.RAIN_CANDIDATES
 KEYS = [P.KEY, P.TIME]
 
 
+#: Trees aren't fitted on rows with a value under this: stations send -9999 for a reading
+#: they lack, and a few such rows would outweigh all others. They are still predicted.
+PLAUSIBLE_FROM = -900.0
+
+
+def plausible(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows without a stand-in for a missing reading in any of the columns."""
+    return rows.where(F.least(*[F.col(c).cast("double") for c in columns]) > PLAUSIBLE_FROM)
+
+
 class CandidateStore:
     """Fitted candidates of one target over one input, saved under the shared folder."""
 
@@ -68,11 +78,15 @@ class CandidateStore:
 
     def fitted_folder(self, name: str) -> str:
         """Folder of the saved fit of a candidate, fitting it first if needed."""
-        folder = f"{self.folder}/{name}"
+        settings = workspace.settings_key(sorted(self.params(name).items()), self.features, PLAUSIBLE_FROM)
+        folder = f"{self.folder}/{name}-{settings}"
         done = workspace.committed_attempt(self.spark, folder, marker="_DONE")
         if done is None:
             done = workspace.new_attempt(folder)
-            train = self.train().persist()
+            train = self.train()
+            if name != "ridge":
+                train = plausible(train, ["label", *self.features])
+            train = train.persist()
             ev = M.evaluate_model(name, M.FITTERS[name], train, self.test(), self.features, keys=KEYS, **self.params(name))
             ev.model.write().save(f"{done}/model")
             ev.predictions.write.parquet(f"{done}/predictions")
@@ -96,8 +110,8 @@ class CandidateStore:
                 out = out.unionByName(f)
             return M.mark_best(out.coalesce(1))
 
-        names = "-".join(n for n, _ in self.candidates)
-        return workspace.save_or_load(self.spark, f"{self.folder}/metrics-{names}", build)
+        settings = workspace.settings_key([(n, sorted(dict(p).items())) for n, p in self.candidates], self.features, PLAUSIBLE_FROM)
+        return workspace.save_or_load(self.spark, f"{self.folder}/metrics-{settings}", build)
 
     def best_name(self) -> str:
         """The winner's name (chosen on the holdout, not refitted)."""

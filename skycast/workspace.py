@@ -46,8 +46,8 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     digest = hashlib.sha1()
     for path in inputs:
         digest.update(path.encode())
-        for status in list_status(spark, path):
-            digest.update(f"{status[0]}:{status[1]}:{status[2]}".encode())
+        for name, length, changed in list_files(spark, path):
+            digest.update(f"{name}:{length}:{changed}".encode())
     return f"{base_folder(spark)}/{job}/{digest.hexdigest()[:16]}"
 
 
@@ -84,6 +84,23 @@ def list_status(spark: SparkSession, path: str) -> list[tuple[str, int, int, boo
     return sorted(out)
 
 
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, length, modification time) of all files under a path, at any depth."""
+    fs, hpath = _fs(spark, path)
+    out = []
+    if fs.exists(hpath):
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            st = files.next()
+            out.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
+    return sorted(out)
+
+
+def settings_key(*settings) -> str:
+    """A short name for settings that shape a saved output; equal settings, equal name."""
+    return hashlib.sha1(repr(settings).encode()).hexdigest()[:12]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a marker or a pointer) in one go."""
     fs, hpath = _fs(spark, path)
