@@ -5,7 +5,8 @@ they are. An insult with inserted characters, or written with blanks between its
 therefore stays close to the insult. The kernel is never worked out between all words: a
 few landmarks, pieces of words that labelled toxic documents have and clean ones lack,
 stand for it (Nyström approximation). A document is as close to a landmark as its closest
-word, and a linear machine on these values decides.
+words together: one word of a clean text may begin like an insult, several seldom do. A
+linear machine on these values decides.
 """
 
 from __future__ import annotations
@@ -24,7 +25,11 @@ from skycast.llm.rows import packed, read, words
 
 ORDER, DECAY, LONGEST = 3, 0.6, 16
 #: Likeness under which a word says nothing about a landmark.
-LEAST = 0.4
+LEAST = 0.7
+#: Power of the likeness (a kernel too), so that several half-alike words don't add up to a match.
+POWER = 2
+#: Words of a document that count for one landmark.
+CLOSEST = 3
 SPACED = re.compile(r" (\S(?: \S){3,}) ")
 EDGES = ".,;:!?|\"'()*&%$#-_"
 
@@ -105,10 +110,10 @@ class Machine:
             word, mark = np.nonzero(np.bitwise_count(self.letters[None] & ~letters(table)[:, None]) <= 1)
             near = kernel(table[word], self.table[mark]) / self.size[mark]
             np.maximum.at(out, (np.array(owner[i : i + 4096])[word], mark), np.minimum(near, 1))
-        return np.where(out < LEAST, 0, out)
+        return np.where(out < LEAST, 0, out**POWER)
 
     def features(self, text: str) -> np.ndarray:
-        """For each landmark the likeness of the closest word of a text."""
+        """For each landmark the likeness of the closest words of a text, added up."""
         own = set(text.lower().split())
         own.update(m[1].replace(" ", "") for m in SPACED.finditer(f" {text.lower()} ".replace("\n", " ")))
         if len(self.seen) > 500_000:
@@ -123,7 +128,9 @@ class Machine:
                 if near.any():
                     self.known.update(dict.fromkeys(raw, near))
         found = [self.known[w] for w in own & self.known.keys()]
-        return np.max(found, axis=0) if found else np.zeros(len(self.landmarks), np.float32)
+        if len(found) > CLOSEST:
+            found = np.partition(found, -CLOSEST, axis=0)[-CLOSEST:]
+        return np.sum(found, axis=0) if len(found) else np.zeros(len(self.landmarks), np.float32)
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """Probability from 0 to 1 that each text is toxic; a NULL text counts as empty."""
@@ -133,9 +140,9 @@ class Machine:
         return 1 / (1 + np.exp(-(self.slope * margins + self.offset)))
 
 
-def choose_landmarks(toxic: list[list[str]], clean: list[list[str]], most: int = 40, cover: int = 3) -> list[str]:
-    """Pieces of four to eight characters that together lie in as many toxic documents as
-    they can, each document ``cover`` times, and in few clean ones."""
+def choose_landmarks(toxic: list[list[str]], clean: list[list[str]], most: int = 40, cover: int = CLOSEST) -> list[str]:
+    """Pieces of four to eight characters that together lie in as many words of toxic
+    documents as they can, in up to ``cover`` of each document, and in few of clean ones."""
     clean_words = Counter(w for d in clean for w in {marked(x) for x in d})
     common = {w for w, n in clean_words.items() if n > 0.01 * len(clean)}
 
@@ -143,7 +150,7 @@ def choose_landmarks(toxic: list[list[str]], clean: list[list[str]], most: int =
         return {word[i : i + n] for n in lengths for i in range(len(word) - n + 1)} if len(word) <= 40 else set()
 
     own_words = [{marked(x) for x in d} - common for d in toxic]
-    holders: dict[str, set[int]] = defaultdict(set)
+    holders: dict[str, Counter] = defaultdict(Counter)  # how many words of which documents
     for n in range(4, 9):  # one length at a time, as most pieces are in one document only
         lengths, counts = range(n, n + 1), Counter()
         for d in own_words:
@@ -153,37 +160,40 @@ def choose_landmarks(toxic: list[list[str]], clean: list[list[str]], most: int =
         for i, d in enumerate(own_words):
             for w in d:
                 for p in pieces(w, lengths) & often:
-                    holders[p].add(i)
+                    holders[p][i] += 1
     elsewhere: Counter = Counter()
     for w, n in clean_words.items():
         for p in pieces(w) & holders.keys():
             elsewhere[p] += n
     rate = len(toxic) / max(1, len(clean))
-    holders = {p: own for p, own in holders.items() if elsewhere[p] * rate < 0.1 * len(own)}
-    need, chosen = np.full(len(toxic), cover), []
+    holders = {p: own for p, own in holders.items() if elsewhere[p] * rate < 0.2 * sum(min(n, cover) for n in own.values())}
+    need, chosen = [cover] * len(toxic), []
     while holders and len(chosen) < most:
         # The longer of two pieces that find the same documents is the more telling one.
-        gain = {p: sum(need[i] > 0 for i in own) - elsewhere[p] * rate for p, own in holders.items()}
+        gain = {p: sum(min(n, need[i]) for i, n in own.items()) - elsewhere[p] * rate for p, own in holders.items()}
         best = max(gain, key=lambda p: (gain[p], len(p), p))
         if gain[best] < max(2, 0.003 * len(toxic)):
             break
-        for i in holders[best]:
-            need[i] -= 1
+        for i, n in holders[best].items():
+            need[i] -= min(n, need[i])
         chosen.append(best)
         holders = {p: own for p, own in holders.items() if p not in best and best not in p}
     return chosen
 
 
-def fit_linear(x: np.ndarray, y: np.ndarray, rounds: int = 400, cost: float = 1e-3) -> tuple[np.ndarray, float]:
-    """Linear support vector machine by averaged subgradient steps; both classes weigh the same."""
+def fit_linear(x: np.ndarray, y: np.ndarray, rounds: int = 50, cost: float = 1e-3) -> tuple[np.ndarray, float]:
+    """Linear support vector machine with squared hinge loss, by Newton's method; both
+    classes weigh the same."""
     weight = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum()))
-    wide = np.c_[x, np.ones(len(x))]
-    w = mean = np.zeros(wide.shape[1])
-    for t in range(1, rounds + 1):
+    wide, w = np.c_[x, np.ones(len(x))], np.zeros(x.shape[1] + 1)
+    ridge = np.diag([*np.full(x.shape[1], cost), 1e-8])
+    for _ in range(rounds):
         inside = y * (wide @ w) < 1
-        w = w - 2.0 / np.sqrt(t) * (cost * w - (weight * inside * y) @ wide)
-        mean = mean + (w - mean) / t
-    return mean[:-1], float(mean[-1])
+        pull = wide[inside].T * weight[inside]
+        last, w = w, np.linalg.solve(ridge + pull @ wide[inside], pull @ y[inside])
+        if np.allclose(w, last, atol=1e-8):
+            break
+    return w[:-1], float(w[-1])
 
 
 def fit(labelled: DataFrame, max_toxic: int = 800, max_clean: int = 1600) -> Machine:

@@ -154,6 +154,20 @@ def test_toxicity_tolerates_inserted_characters(spark):
     assert min(scores[:3]) > 0.3 > max(scores[3:])
 
 
+def test_toxicity_tells_one_chance_beginning_from_several():
+    # Invented insults that share a beginning, which clean words have now and then by chance.
+    endings = VOCABULARY[:60]
+    toxic = [prose(30).split() + ["zorkal" + e for e in random.sample(endings, 4)] for _ in range(60)]
+    clean = [prose(30).split() + ["zorkal" + random.choice(endings)] * (i % 4 == 0) for i in range(240)]
+    marks = toxicity.choose_landmarks([[*set(d)] for d in toxic], [[*set(d)] for d in clean])
+    assert any("zorkal".startswith(m.strip("^")) or m.strip("^").startswith("zorkal") for m in marks)
+    machine = toxicity.Machine(marks, np.zeros(len(marks)), 0.0, 1.0, 0.0)
+    x = np.stack([machine.features(" ".join(d)) for d in toxic + clean])
+    w, bias = toxicity.fit_linear(x, np.r_[np.ones(len(toxic)), -np.ones(len(clean))])
+    found = x @ w + bias > 0
+    assert found[: len(toxic)].mean() > 0.95 and found[len(toxic) :].mean() < 0.05
+
+
 def test_longest_url_rule_wins(spark):
     urls = ["https://A.example.org/es/1?x", "http://example.org/fr", "no address", None, "http://x.com/de/7", "http://y.net/en/"]
     got = {r["page_id"]: r for r in url_filter.judge_urls(spark.createDataFrame([*enumerate(urls)], "page_id long, url string"), url_filter.RULES, trees=2).collect()}
