@@ -82,8 +82,9 @@ def history_with_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_forecast_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Write each station's latest forecast as headed CSV and return the files read back."""
-    out_root = workspace.run_folder(spark, "write_forecast_csv")
+    """Write each station's latest forecast as headed CSV and return the files read back. The
+    new export takes the place of the last one (``csv_sinks.current_export``)."""
+    out_root = f"{workspace.base_folder(spark)}/write_forecast_csv"
     path = csv_sinks.write_forecast_csv(T.latest_issue(_archive(spark, root)), out_root)
     return csv_sinks.read_forecast_csv(spark, path)
 

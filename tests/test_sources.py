@@ -50,6 +50,16 @@ def test_csv_ingest_parses_and_quarantines(spark):
     }
 
 
+def test_csv_keeps_null_empty_text_and_line_breaks_apart(spark):
+    texts = [None, "", " ", "two\nlines", "two\r\nlines", "one\rreturn", "back\\slash", "ends in \\", '"', '""', 'a "b", c', "null"]
+    rows = [(dt.date(2024, 1, 1 + i), 1, *[None] * 8, t) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, csv_sinks.HISTORY_SCHEMA)
+    path = csv_sinks.write_history_csv(df, _folder(spark, "texts"))
+    back = csv_sinks.read_table_csv(spark, path, csv_sinks.HISTORY_SCHEMA, folder_by="station_id")
+    assert [r.day_type for r in back.orderBy("obs_date").collect()] == texts
+    assert back.where("temp_mean IS NULL").count() == len(texts)
+
+
 def test_history_csv_round_trip_is_exact(spark):
     rows = [
         (dt.date(2024, 1, 1), 1, 0.1 + 0.2, None, -9999.0, 1e-7, 55.5, 3.0, 864.5, 8.0, " Lluvia_moderada "),
