@@ -7,7 +7,7 @@ building the daily table they add at most one small shuffle.
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,14 +79,12 @@ def monthly_climatology(daily: DataFrame, col: str = P.RAIN, years: int | None =
     The divisor is the number of distinct years in which the station has any
     row, unless ``years`` is given.
     """
-    d = daily.select(key, F.month(P.TIME).alias("month"), F.year(P.TIME).alias("year"), col)
-    monthly = d.groupBy(key, "month").agg(F.coalesce(F.sum(col), F.lit(0.0)).alias(f"{col_total(col)}"))
-    if years is None:
-        n_years = d.groupBy(key).agg(F.countDistinct("year").cast("int").alias("n_years"))
-    else:
-        n_years = d.select(key).distinct().withColumn("n_years", F.lit(int(years)))
-    out = monthly.join(n_years, key)
-    return out.withColumn(f"{col_avg(col)}", F.col(col_total(col)) / F.col("n_years"))
+    d = daily.groupBy(key, F.year(P.TIME).alias("year"), F.month(P.TIME).alias("month")).agg(F.sum(col).alias("_sum"))
+    # A station has at most twelve rows a year by now, so these windows stay small.
+    n_years = F.lit(int(years)) if years is not None else F.size(F.collect_set("year").over(Window.partitionBy(key)))
+    out = d.withColumn("n_years", n_years).groupBy(key, "month").agg(
+        F.coalesce(F.sum("_sum"), F.lit(0.0)).alias(col_total(col)), F.max("n_years").alias("n_years"))
+    return out.withColumn(col_avg(col), F.col(col_total(col)) / F.col("n_years"))
 
 
 def col_total(col: str) -> str:
@@ -151,28 +149,17 @@ def correlation_matrix(daily: DataFrame, cols=CORRELATION_COLUMNS, key=P.KEY) ->
     """Pearson correlation of every ordered pair of columns per station, over the rows
     where both are present; NULL for fewer than two such rows or a constant column.
 
-    One grouped aggregate computes the co-moments of each unordered pair once, so
-    the matrix is symmetric by construction; ``month`` is the month of the date.
+    Each row gives one row per unordered pair, whose co-moments are summed before the
+    shuffle, so the matrix is symmetric by construction; ``month`` is the month of the date.
     """
     d = daily.select(key, *[(F.month(P.TIME).cast("double") if c == "month" else F.col(c).cast("double")).alias(c) for c in cols])
-    aggs = []
-    pairs = [(a, a) for a in cols] + list(combinations(cols, 2))
-    for i, (a, b) in enumerate(pairs):
-        x, y = F.col(a), F.col(b)
-        aggs += [
-            F.regr_sxy(y, x).alias(f"sxy{i}"),
-            F.regr_sxx(y, x).alias(f"sxx{i}"),
-            F.regr_syy(y, x).alias(f"syy{i}"),
-        ]
-    wide = d.groupBy(key).agg(*aggs)
-    entries = []
-    for i, (a, b) in enumerate(pairs):
-        r = F.try_divide(F.col(f"sxy{i}"), F.sqrt(F.col(f"sxx{i}") * F.col(f"syy{i}")))
-        r = F.when((F.col(f"sxx{i}") > 0) & (F.col(f"syy{i}") > 0), r)
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("corr")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("corr")))
-    return wide.select(key, F.inline(F.array(*entries)))
+    pairs = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).alias("x"), F.col(b).alias("y")) for a, b in combinations_with_replacement(cols, 2)]
+    moments = d.select(key, F.inline(F.array(*pairs))).groupBy(key, "col_a", "col_b").agg(
+        F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
+    r = F.when((F.col("sxx") > 0) & (F.col("syy") > 0), F.try_divide("sxy", F.sqrt(F.col("sxx") * F.col("syy"))))
+    entry = F.struct("col_a", "col_b", r.alias("corr"))
+    mirrored = F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), r.alias("corr"))
+    return moments.select(key, F.inline(F.when(F.col("col_a") == F.col("col_b"), F.array(entry)).otherwise(F.array(entry, mirrored))))
 
 
 def prediction_range(df: DataFrame, label: str = "label", prediction: str = "prediction", pad: float = 1.0, by=(P.KEY,)) -> DataFrame:

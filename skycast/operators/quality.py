@@ -96,10 +96,11 @@ def provider_delivery_stats(observations: DataFrame) -> DataFrame:
     """Per provider: rows, stations, exact repeats, late arrivals and superseded rows.
 
     One shuffle on (station_id, obs_date) finds the newest delivery of each day;
-    grouping on all columns reuses that partitioning to count exact repeats;
-    the last aggregate per provider runs on partially aggregated rows.
+    grouping on the delivery key, which determines the row, reuses that partitioning to
+    count exact repeats; the last aggregate per provider runs on partially aggregated rows.
     """
-    cols = observations.columns
+    cols = [*DELIVERY_KEY, "provider"]
+    observations = observations.select(*cols)
     w = Window.partitionBy(P.KEY, P.TIME)
     newest = F.max("ingested_at").over(w)
     late = F.col(P.TIME).isNotNull() & (F.unix_micros("ingested_at") >= utc_midnight_micros(P.TIME, 2))
