@@ -1,80 +1,102 @@
 """Interleaving sources so that every stretch of the result follows target weights.
 
 A source's documents, in random order, are cut into blocks of equal volume. Blocks are
-scheduled like tasks that share one processor fairly (Pfair): the weight of a source gives
-each of its blocks a release time and a deadline, and the released block with the earliest
-deadline goes next. At any time a source is less than one block away from its share.
-
-Weights are whole slots of a frame, and the schedule repeats with every frame, so what is
-worked out in one place depends on the number of sources only.
+scheduled like tasks that share one processor fairly (Pfair): the exact weight of a source
+gives each of its blocks a release time and a deadline, and the released block with the
+earliest deadline goes next. However long the mix, a source is less than one block away
+from its share.
+
+One pass over the places, about a microsecond for each block, notes how many blocks of
+each source are placed every ``STRETCH`` places. From such a note any task can work out
+the places that follow, so no list of all blocks is ever held.
 """
 
 from __future__ import annotations
 
 import heapq
+from bisect import bisect_right
+from collections import OrderedDict
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skycast.llm.rows import packed, read, whole_text
 
-FRAME = 1024
+STRETCH = 4096
 #: Documents of a source that are put in order together.
 GROUP = 4096
-PHASES = "source string, first long, last long, slots array<int>, frame_at long, share int, frame int"
-
-
-def shares(weights: dict[str | None, float], frame: int) -> dict[str | None, int]:
-    """Slots of a frame for each source, one at least; remainders go to the largest."""
-    total = sum(weights.values())
-    exact = {s: max(1.0, w / total * frame) for s, w in weights.items()}
-    scale = (frame - len(exact)) / max(sum(exact.values()) - len(exact), 1e-9)
-    exact = {s: 1 + (x - 1) * scale for s, x in exact.items()} if len(exact) > 1 else {s: frame for s in exact}
-    slots = {s: int(x + 1e-9) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (slots[s] - exact[s], str(s)))[: frame - sum(slots.values())]:
-        slots[s] += 1
-    return slots
-
-
-def schedule(slots: dict[str | None, int], frame: int) -> dict[str | None, list[int]]:
-    """The places in a frame of each source's blocks: block j of a source with k slots is
-    released at floor(j * frame / k) and due at ceil((j + 1) * frame / k)."""
-    names = sorted(slots, key=str)
-    releases = {}
-    for i, s in enumerate(names):
-        releases.setdefault(0, []).append((i, 0))
-    places, ready = {s: [] for s in names}, []
-    for t in range(frame):
-        for i, j in releases.pop(t, ()):
-            heapq.heappush(ready, (-(-(j + 1) * frame // slots[names[i]]), i, j))
-        due, i, j = heapq.heappop(ready)
-        if t >= due:
+
+
+def whole_weights(weights: list[float]) -> list[int]:
+    """The same weights as whole numbers, so that times are exact. A source without weight
+    gets next to nothing until the others run dry."""
+    least = (sum(weights) or 1.0) / (1 << 60)
+    ratios = [max(w, least).as_integer_ratio() for w in map(float, weights)]
+    scale = max(d for _, d in ratios)  # all are powers of two
+    return [n * (scale // d) for n, d in ratios]
+
+
+def schedule(weights: list[int], placed: list[int], at: int = 0) -> Iterator[int]:
+    """Whose block has each place from ``at`` on, without end, when ``placed`` blocks of each
+    source lie before. Block j of a source with share w is released at floor(j / w) and due
+    at ceil((j + 1) / w)."""
+    total, placed, ready, later = sum(weights), [*placed], [], {}
+    for i, w in enumerate(weights):
+        later.setdefault(max(at, placed[i] * total // w), []).append(i)
+    while True:
+        for i in later.pop(at, ()):
+            heapq.heappush(ready, (-(-(placed[i] + 1) * total // weights[i]), i))
+        due, i = heapq.heappop(ready)
+        if at >= due:
             raise ValueError("a block missed its deadline")
-        places[names[i]].append(t)
-        if j + 1 < slots[names[i]]:
-            releases.setdefault(max(t + 1, (j + 1) * frame // slots[names[i]]), []).append((i, j + 1))
-    return places
-
-
-def phases(blocks: dict[str | None, int], weights: dict[str | None, float]) -> list[tuple]:
-    """Which blocks of a source go where, as rows of ``PHASES``. When a source runs dry,
-    the others share its slots by their weights; until then the frame stays the same."""
-    left, at, rows = {s: n for s, n in blocks.items() if n}, 0, []
-    frame = FRAME
-    while frame < 4 * len(left):
-        frame *= 2
-    while left:
-        slots = shares({s: weights[s] for s in left}, frame)
-        places = schedule(slots, frame)
-        frames = min(-(-n // slots[s]) for s, n in left.items())
-        for s in list(left):
-            first, many = blocks[s] - left[s], min(left[s], frames * slots[s])
-            rows.append((s, first, first + many, places[s], at, slots[s], frame))
-            left[s] -= many
-            if not left[s]:
-                del left[s]
-        at += frames * frame
-    return rows
+        yield i
+        placed[i] += 1
+        at += 1
+        later.setdefault(max(at, placed[i] * total // weights[i]), []).append(i)
+
+
+class Mix:
+    """The places of all blocks of some sources. When a source runs dry, the others share
+    its places by their weights from there on."""
+
+    def __init__(self, blocks: list[int], weights: list[float]):
+        self.phases, self.starts, notes = [], [], []
+        at, placed = 0, [0] * len(blocks)
+        while live := [i for i, n in enumerate(blocks) if placed[i] < n]:
+            own = whole_weights([weights[i] for i in live])
+            self.phases.append((at, live, own, [placed[i] for i in live]))
+            for i in schedule(own, [0] * len(live)):
+                if not self.starts or at - self.starts[-1][0] == STRETCH or at == self.phases[-1][0]:
+                    self.starts.append((at, len(self.phases) - 1))
+                    notes.append([*placed])
+                placed[live[i]] += 1
+                at += 1
+                if placed[live[i]] == blocks[live[i]]:
+                    break
+        self.n = at
+        self.notes = np.array(notes, np.int64).reshape(len(notes), len(blocks)).T.copy()
+        self.known: OrderedDict[int, dict[int, list[int]]] = OrderedDict()
+
+    def stretch(self, k: int) -> dict[int, list[int]]:
+        """The places of each source's blocks in one stretch."""
+        if k not in self.known:
+            (at, phase), end = self.starts[k], self.starts[k + 1][0] if k + 1 < len(self.starts) else self.n
+            first, live, own, before = self.phases[phase]
+            found = {i: [] for i in live}
+            placed = [int(self.notes[i][k]) - b for i, b in zip(live, before)]
+            for place, i in zip(range(at, end), schedule(own, placed, at - first)):
+                found[live[i]].append(place)
+            self.known[k] = found
+            if len(self.known) > 64:
+                self.known.popitem(last=False)
+        return self.known[k]
+
+    def place(self, source: int, block: int) -> int:
+        k = bisect_right(self.notes[source], block) - 1
+        return self.stretch(k)[source][block - int(self.notes[source][k])]
 
 
 def mixed(docs: DataFrame, weights: dict[str | None, float] | None = None, block_chars: int = 1 << 16) -> DataFrame:
@@ -83,18 +105,16 @@ def mixed(docs: DataFrame, weights: dict[str | None, float] | None = None, block
 
     ``weights`` are relative; a source that isn't named, and any source by default, weighs
     as the square root of its volume, so that small sources aren't drowned. A NULL source
-    is a source of its own; empty texts count as one character. In the last frame before a
-    source runs dry some slots may stay free.
+    is a source of its own; empty texts count as one character.
     """
     rows = packed(docs).withColumn("chars", F.greatest(F.char_length(whole_text(F.col("row.text"))), F.lit(1)).cast("long"))
     rows = rows.withColumn("source", F.col("row.source").cast("string")).withColumn("random", F.xxhash64("row.doc_id", "row.text"))
     volumes = rows.groupBy("source").agg(F.sum("chars").alias("chars"), F.count("*").alias("n")).collect()  # a row per source
-    wanted = {r["source"]: (weights or {}).get(r["source"], r["chars"] ** 0.5) for r in volumes}
-    spark = docs.sparkSession
+    mix = Mix([-(-r["chars"] // block_chars) for r in volumes], [(weights or {}).get(r["source"], r["chars"] ** 0.5) for r in volumes])
 
     # Running volume of a source: within a group of neighbours in the random order, after
     # the sums of the groups before it. No source is in one task, however large.
-    sizes = spark.createDataFrame([(r["source"], max(1, r["n"] // GROUP)) for r in volumes], "named string, n_groups long")
+    sizes = docs.sparkSession.createDataFrame([(r["source"], i, max(1, r["n"] // GROUP)) for i, r in enumerate(volumes)], "named string, nth int, n_groups long")
     rows = rows.join(sizes, F.col("source").eqNullSafe(F.col("named")))
     rows = rows.withColumn("group", F.floor((F.shiftrightunsigned("random", 11) / float(1 << 53)) * F.col("n_groups"))).drop("named", "n_groups")
     sums = rows.groupBy("source", "group").agg(F.sum("chars").alias("chars"))
@@ -103,13 +123,14 @@ def mixed(docs: DataFrame, weights: dict[str | None, float] | None = None, block
     within = F.sum("chars").over(Window.partitionBy("source", "group").orderBy("random", "row.doc_id").rowsBetween(Window.unboundedPreceding, -1))
     rows = rows.withColumn("within", F.coalesce(within, F.lit(0)))
     rows = rows.join(sums, F.col("source").eqNullSafe(F.col("named")) & (F.col("group") == F.col("number")))
-    rows = rows.withColumn("block", F.floor((F.col("before") + F.col("within")) / block_chars)).select("row", "source", "block", "random")
+    rows = rows.withColumn("block", F.floor((F.col("before") + F.col("within")) / block_chars))
+
+    @F.pandas_udf("long")
+    def slot(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for source, block in batches:
+            yield pd.Series([mix.place(s, b) for s, b in zip(source.tolist(), block.tolist())], dtype="int64")
 
-    plan = spark.createDataFrame(phases({r["source"]: -(-r["chars"] // block_chars) for r in volumes}, wanted), PHASES).withColumnRenamed("source", "named")
-    rows = rows.join(plan, F.col("source").eqNullSafe(F.col("named")) & (F.col("block") >= F.col("first")) & (F.col("block") < F.col("last")))
-    nth = F.col("block") - F.col("first")
-    slot = F.col("frame_at") + F.floor(nth / F.col("share")) * F.col("frame") + F.get("slots", F.pmod(nth, F.col("share")).cast("int"))
-    return rows.select("row", "block", slot.alias("slot"), "random")
+    return rows.select("row", "block", slot("nth", "block").alias("slot"), "random")
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None) -> DataFrame:

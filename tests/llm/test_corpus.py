@@ -98,11 +98,24 @@ def test_packing_is_close_to_the_least():
     assert packing.pack_lengths(Counter(lengths), 2048).n <= 1.005 * -(-sum(lengths) // 2048) + 1
 
 
-def test_every_stretch_of_the_mix_is_less_than_a_block_off():
-    slots = mixing.shares({"a": 0.5, "b": 0.31, "c": 0.19}, 1024)
-    for name, places in mixing.schedule(slots, 1024).items():
-        for j, t in enumerate(places):
-            assert abs(j - t * slots[name] / 1024) < 1 and abs(j + 1 - (t + 1) * slots[name] / 1024) < 1
+@pytest.mark.parametrize("weights", [[0.5, 0.31, 0.19], [1, 1, 1], [1, 6000, 3999], [2**0.5, 3**0.5, 5**0.5, 0.01]])
+def test_every_stretch_of_the_mix_is_less_than_a_block_off(weights):
+    n, shares = 100_000, np.array(weights) / sum(weights)
+    own = np.fromiter(mixing.schedule(mixing.whole_weights(weights), [0] * len(weights)), int, n)
+    for i, share in enumerate(shares):
+        assert np.abs(np.cumsum(own == i) - share * np.arange(1, n + 1)).max() < 1
+
+
+def test_places_in_the_mix_are_worked_out_alike_from_anywhere():
+    blocks, weights = [9000, 3, 12_000, 0, 700], [3.0, 0.001, 2.0, 1.0, 1.0]
+    mix = mixing.Mix(blocks, weights)
+    places = [[mix.place(s, b) for b in range(n)] for s, n in enumerate(blocks)]
+    assert sorted(p for own in places for p in own) == list(range(sum(blocks)))
+    assert all(own == sorted(own) for own in places)
+    # Until the smallest runs dry, all follow their weights.
+    for s, w in enumerate(weights):
+        if s != 3:
+            assert abs(sum(p < 4000 for p in places[s]) - 4000 * w / 6.001) < 1
 
 
 def test_mix_keeps_every_document_once(docs):
