@@ -4,7 +4,7 @@ Strings that follow a known pattern always count. Any other long string of lette
 digits and the signs of base64 is a candidate. Its encoding is inferred, and three tests
 ask how far it is from random characters of that alphabet: chi-squared for uniformity,
 the number of runs, and serial correlation. How random ordinary language looks by the
-same tests is measured on words of the same texts, run together to strings of about the
+same tests is measured on all words of the same texts, run together to strings of about the
 same length. For each class of lengths the cut is chosen so that the expected share of
 ordinary strings among those reported stays under a limit.
 """
@@ -16,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,6 @@ KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS, HEX = re.compile(r"AKIA[A-Z0-9]{16,}"), re.compile(r"[0-9a-f]{24,}")
 LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-WORD = re.compile(r"[A-Za-z]+")
 DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Alphabets from small to large; a string's encoding is the first that has all its characters.
 ALPHABETS = [DIGITS, DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", LOWER, DIGITS + UPPER, DIGITS + LOWER, UPPER + LOWER, DIGITS + UPPER + LOWER, DIGITS + UPPER + LOWER + "+/_-"]
@@ -35,6 +35,7 @@ PLACES = [{c: i for i, c in enumerate(a)} for a in ALPHABETS]
 #: Shortest strings of each class of lengths.
 LENGTHS = (20, 28, 40, 64)
 STEPS_A_UNIT = 4
+NO_LETTERS = bytes(c for c in range(256) if not chr(c).isascii() or not chr(c).isalpha())
 
 
 def length_class(n: int) -> int:
@@ -78,14 +79,58 @@ def candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int,
     return [(m.start(), m.end(), departure(m[0])) for m in LONG.finditer(text) if not any(a < m.end() and m.start() < b for a, _, b in known)]
 
 
-def ordinary(text: str) -> list[tuple[int, int]]:
-    """(class, departure) of the text's own words run together, one string for each class of
-    lengths; the place they are taken from differs from text to text."""
-    found, at = [], len(text) * 7919 % max(1, len(text) - 200)
-    words = "".join(WORD.findall(text[at : at + 200]))
+def letters(text: str, known: list[tuple[int, int, int]]) -> bytes:
+    """The letters of a text's words, without known secrets and candidates."""
+    parts, at = [], 0
+    for start, _, end in known:
+        parts.append(text[at:start])
+        at = max(at, end)
+    return LONG.sub(" ", " ".join([*parts, text[at:]])).encode("ascii", "ignore").translate(None, NO_LETTERS)
+
+
+def normal_tails(x: np.ndarray) -> np.ndarray:
+    """The upper tail of the normal distribution, from a table in steps of a thousandth."""
+    return np.interp(x, TAIL_AT, TAILS)
+
+
+TAIL_AT = np.arange(-12, 12, 0.001)
+TAILS = np.array([0.5 * math.erfc(x / math.sqrt(2)) for x in TAIL_AT])
+
+
+def departures(strings: np.ndarray) -> np.ndarray:
+    """``departure`` of many strings of ASCII letters at once, a row of codes for each."""
+    m, n = strings.shape
+    lower = strings >= 97
+    kinds = lower.sum(1)
+    mixed = (kinds > 0) & (kinds < n)
+    k = np.where(mixed, 52, np.where(kinds == n, 26, 32))
+    at = (strings & 31).astype(np.int64) - 1 + 26 * (lower & mixed[:, None])
+    many = np.bincount((np.arange(m)[:, None] * 52 + at).ravel(), minlength=52 * m).reshape(m, 52)
+    chi, df = (many * many).sum(1) * k / n - n, k - 1
+    spread = 2 / (9 * df)
+    first = (np.cbrt(np.maximum(chi, 0) / df) - 1 + spread) / np.sqrt(spread)
+    high = 2 * at >= k[:, None]
+    ups = high.sum(1)
+    runs, expected = 1 + (high[:, 1:] != high[:, :-1]).sum(1), 1 + 2 * ups * (n - ups) / n
+    spread = np.sqrt(np.maximum((expected - 1) * (expected - 2) / (n - 1), 0))
+    second = np.where(spread > 0, np.abs(runs - expected) / np.where(spread > 0, spread, 1), 6.0)
+    off = at - at.mean(1, keepdims=True)
+    squares = (off * off).sum(1)
+    third = np.where(squares > 0, np.abs((off[:, 1:] * off[:, :-1]).sum(1)) / np.where(squares > 0, squares, 1) * math.sqrt(n), 6.0)
+    logs = sum(np.log(np.maximum(p, 1e-20)) for p in (normal_tails(first), 2 * normal_tails(second), 2 * normal_tails(third)))
+    return np.minimum(400, (-2 * STEPS_A_UNIT * logs).astype(np.int64))
+
+
+def ordinary(texts: list[bytes]) -> list[tuple[int, int, int]]:
+    """(class, departure, how many) of ordinary strings: for each class of lengths the
+    letters of every text are cut, from first to last, into strings of its least length."""
+    found = []
     for k, n in enumerate(LENGTHS):
-        if len(words) >= n:
-            found.append((k, departure(words[:n])))
+        strings = np.frombuffer(b"".join(t[: len(t) // n * n] for t in texts), np.uint8).reshape(-1, n)
+        sums = np.zeros(401, np.int64)
+        for i in range(0, len(strings), 8192):
+            sums += np.bincount(departures(strings[i : i + 8192]), minlength=401)
+        found += [(k, int(d), int(sums[d])) for d in np.flatnonzero(sums)]
     return found
 
 
@@ -105,20 +150,23 @@ def cuts(counts: list[tuple[int, int, int, int]], share: float = 0.01) -> list[i
     return found
 
 
-SCANNED = "known:array<struct<start:int,kind:int,end:int>>, others:array<struct<start:int,end:int,departure:int>>, ordinary:array<struct<class:int,departure:int>>"
+SCANNED = "known:array<struct<start:int,kind:int,end:int>>, others:array<struct<start:int,end:int,departure:int>>, ordinary:array<struct<class:int,departure:int,n:long>>"
 
 
 def scan(docs: DataFrame) -> DataFrame:
     """``row`` with all columns of a document, and under ``found`` what its text has; nothing for
-    a NULL text."""
+    a NULL text. Ordinary strings are counted for many texts together, beside the first of them."""
 
     @F.pandas_udf(f"struct<{SCANNED}>")
     def search(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
-            found = []
+            found, words = [], []
             for text in batch:
                 known = known_spans(text or "")
-                found.append((known, candidates(text or "", known), ordinary(text or "")))
+                found.append((known, candidates(text or "", known), []))
+                words.append(letters(text or "", known))
+            if found:
+                found[0] = (*found[0][:2], ordinary(words))
             yield pd.DataFrame(found, columns=["known", "others", "ordinary"])
 
     rows = packed(docs)
@@ -129,8 +177,8 @@ def corpus_cuts(scanned: DataFrame) -> list[int]:
     """Cuts for all texts together, from sums of a fixed size."""
     n = F.col("s.end") - F.col("s.start")
     of_length = sum(((n >= x).cast("int") for x in LENGTHS), F.lit(-1))
-    others = scanned.select(F.explode("found.others").alias("s")).select(of_length.alias("class"), "s.departure", F.lit(1).alias("c"), F.lit(0).alias("o"))
-    words = scanned.select(F.explode("found.ordinary").alias("s")).select("s.class", "s.departure", F.lit(0).alias("c"), F.lit(1).alias("o"))
+    others = scanned.select(F.explode("found.others").alias("s")).select(of_length.alias("class"), "s.departure", F.lit(1).alias("c"), F.lit(0).cast("long").alias("o"))
+    words = scanned.select(F.explode("found.ordinary").alias("s")).select("s.class", "s.departure", F.lit(0).alias("c"), F.col("s.n").alias("o"))
     return cuts([(r["class"], r["departure"], r["c"], r["o"]) for r in others.union(words).groupBy("class", "departure").agg(F.sum("c").alias("c"), F.sum("o").alias("o")).collect()])
 
 

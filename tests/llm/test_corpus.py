@@ -17,6 +17,8 @@ from skycast.llm import fingerprints, mixing, packing, quality, secrets, simhash
 random.seed(5)
 VOCABULARY = ["".join(random.choices("abcdefghilmnorstu", k=random.randint(2, 8))) for _ in range(400)]
 
+COMMON = "the water people were there before other these would first where little after never house between another thing still under".split()
+
 
 def prose(n):
     return " ".join(random.choices(VOCABULARY, k=n))
@@ -145,10 +147,8 @@ def test_votes_separate_good_from_bad():
 
 def test_secrets_are_found_and_replaced(spark, tmp_path):
     # Made-up credentials, in sentences of a language.
-    common = "the water people were there before other these would first where little after never house between another thing still under".split()
-
     def prose(n):
-        return " ".join(random.choices(common, k=n))
+        return " ".join(random.choices(COMMON, k=n))
 
     upper = "".join(random.choices("0123456789ABCDEF", k=40))
     texts = [f"{prose(40)} password=hunter22 {prose(9)}"] + [f"{prose(40)} {upper[i:]}{upper[:i]} end" for i in range(30)] + [prose(200)] * 200 + [None, ""]
@@ -160,6 +160,31 @@ def test_secrets_are_found_and_replaced(spark, tmp_path):
     assert out[31] == texts[31] and out[231] is None and out[232] == ""
 
 
+def test_few_long_texts_are_enough_to_tell_secrets(spark, tmp_path):
+    # Made-up keys among long lower-case names, all in three long texts.
+    def prose(n):
+        return " ".join(random.choices(COMMON, k=n))
+
+    def name():
+        return "-".join(random.choices(COMMON, k=12))[:44]
+
+    def key():
+        return "".join(random.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=44))
+
+    keys = [[key() for _ in range(20)] for _ in range(3)]
+    texts = [" ".join(f"{prose(100)} {k} {prose(100)} {name()} {name()}" for k in own) for own in keys]
+    out = {r["doc_id"]: r["text"] for r in secrets.redact(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), str(tmp_path / "r")).collect()}
+    assert sum(k not in out[i] for i, own in enumerate(keys) for k in own) >= 50
+
+
+def test_ordinary_strings_are_measured_like_candidates():
+    for n in secrets.LENGTHS:
+        strings = [("".join(VOCABULARY[i : i + 40]))[:n] for i in range(300)]
+        strings += [s.upper() for s in strings[:50]] + [s.title() for s in strings[:50]] + [s[:9].upper() + s[9:] for s in strings[:50]] + ["z" * n]
+        got = secrets.departures(np.frombuffer("".join(strings).encode(), np.uint8).reshape(-1, n))
+        assert np.abs(got - [secrets.departure(s) for s in strings]).max() <= 1
+
+
 def test_toxicity_tolerates_inserted_characters(spark):
     rows = [(1, prose(30) + " blockhead " + prose(9)) for _ in range(40)] + [(0, prose(40)) for _ in range(80)]
     machine = toxicity.fit(spark.createDataFrame(rows, "toxic int, text string"))
