@@ -26,12 +26,15 @@ from skycast.llm.rows import packed, read, words
 ORDER, DECAY, LONGEST = 3, 0.6, 16
 #: Likeness under which a word says nothing about a landmark.
 LEAST = 0.7
+#: The same for a word that has all characters of the landmark in order, and what it counts as.
+SCATTERED, WHOLE = 0.3, 0.85
 #: Power of the likeness (a kernel too), so that several half-alike words don't add up to a match.
 POWER = 2
 #: Words of a document that count for one landmark.
 CLOSEST = 3
 SPACED = re.compile(r" (\S(?: \S){3,}) ")
 EDGES = ".,;:!?|\"'()*&%$#-_"
+SIGNS = re.compile(r"[\W_]+")
 
 
 def marked(word: str) -> str:
@@ -110,6 +113,10 @@ class Machine:
             word, mark = np.nonzero(np.bitwise_count(self.letters[None] & ~letters(table)[:, None]) <= 1)
             near = kernel(table[word], self.table[mark]) / self.size[mark]
             np.maximum.at(out, (np.array(owner[i : i + 4096])[word], mark), np.minimum(near, 1))
+        for i, k in zip(*np.nonzero((out >= SCATTERED) & (out < WHOLE))):
+            rest = iter(words_[i])
+            if all(c in rest for c in self.landmarks[k]):
+                out[i, k] = WHOLE
         return np.where(out < LEAST, 0, out**POWER)
 
     def features(self, text: str) -> np.ndarray:
@@ -123,10 +130,11 @@ class Machine:
             self.seen |= new
             stems = {}
             for w in new:
-                stems.setdefault(marked(w), []).append(w)
-            for (stem, raw), near in zip(stems.items(), self.likeness([*stems])):
+                for stem in {marked(w), marked(SIGNS.sub("", w))}:  # with and without signs between its letters
+                    stems.setdefault(stem, []).append(w)
+            for raw, near in zip(stems.values(), self.likeness([*stems])):
                 if near.any():
-                    self.known.update(dict.fromkeys(raw, near))
+                    self.known.update((w, np.maximum(near, self.known[w]) if w in self.known else near) for w in raw)
         found = [self.known[w] for w in own & self.known.keys()]
         if len(found) > CLOSEST:
             found = np.partition(found, -CLOSEST, axis=0)[-CLOSEST:]

@@ -192,6 +192,13 @@ def test_toxicity_tolerates_inserted_characters(spark):
     assert min(scores[:3]) > 0.3 > max(scores[3:])
 
 
+def test_toxicity_tolerates_several_inserted_characters(spark):
+    rows = [(1, prose(30) + " blockhead " + prose(9)) for _ in range(40)] + [(0, prose(40)) for _ in range(80)]
+    machine = toxicity.fit(spark.createDataFrame(rows, "toxic int, text string"))
+    forms = ["bl.ock.head", "b.l.o.c.k.h.e.a.d", "blo--ck*he_ad", "bloxckheyad", "blxockxhexad"]
+    assert min(machine.score([f"{prose(20)} {f} you" for f in forms])) > 0.3 > max(machine.score([prose(30), "a-b.c d_e"]))
+
+
 def test_toxicity_tells_one_chance_beginning_from_several():
     # Invented insults that share a beginning, which clean words have now and then by chance.
     endings = VOCABULARY[:60]
