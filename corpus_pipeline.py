@@ -7,7 +7,7 @@ one reads it, so a stop or a lost executor costs one stage at most:
 2. of every group of near-duplicates one document stays;
 3. secrets in texts are replaced by their kind;
 4. sources are interleaved by their weights, which sets the order of the documents;
-5. documents are packed into sequences of 2048 tokens.
+5. documents are packed into sequences of 2048 tokens, which follow that order.
 
 ``python corpus_pipeline.py FOLDER`` runs it on the ``documents`` and ``labels`` of a folder of
 Parquet tables.
@@ -43,14 +43,14 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def in_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents in the order in which their sources are mixed."""
-    return mixing.in_mixed_order(docs)
+    """All documents in the order in which their sources are mixed, kept as ``place_in_mix``."""
+    return mixing.in_mixed_order(docs, place="place_in_mix")
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(docs, run_folder(spark, "sequences"), tokenizer, end_id=0)
+    return packing.pack(docs, run_folder(spark, "sequences"), tokenizer, end_id=0, order="place_in_mix")
 
 
 STAGES = [

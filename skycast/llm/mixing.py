@@ -133,9 +133,11 @@ def mixed(docs: DataFrame, weights: dict[str | None, float] | None = None, block
     return rows.select("row", "block", slot("nth", "block").alias("slot"), "random")
 
 
-def in_mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None) -> DataFrame:
-    """The documents themselves in the order of the mix, also when they are written."""
-    return mixed(docs, weights).repartitionByRange("slot", "random").sortWithinPartitions("slot", "random").select("row.*")
+def in_mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None, place: str | None = None) -> DataFrame:
+    """The documents themselves in the order of the mix, also when they are written. Stored
+    files may be read in any order, so a column named ``place`` can keep it: it grows along the mix."""
+    rows = mixed(docs, weights).repartitionByRange("slot", "random").sortWithinPartitions("slot", "random")
+    return rows.select("row.*", *([F.monotonically_increasing_id().alias(place)] if place else []))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

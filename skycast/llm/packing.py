@@ -6,6 +6,10 @@ where the first, second, ... piece of each length goes. Large lengths follow a l
 grouping scheme: they are dealt into groups of equal size and rounded up to the largest
 of their group, the few sizes left are arranged by linear programming, and the actual
 lengths take the places. Best fit then fills what is left with the other pieces.
+
+Where documents have an order, sequences follow it: pieces of one length go to all their
+places in step, so that those of a sequence come from about the same stretch, and sequences
+are numbered by their first and largest piece.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +33,7 @@ from skycast.workspace import run_folder
 #: Lengths over this share of a sequence are large; one less of them fit in it.
 LARGE = 3
 
-PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long, task int, rank long"
+PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long, at long, task int, rank long"
 
 
 class Plan:
@@ -141,13 +146,82 @@ def pack_lengths(counts: dict[int, int], size: int, groups: int = 200) -> Plan:
     return plan
 
 
-def pack(docs: DataFrame, folder: str, tokenizer: str, end_id: int, size: int = 2048) -> DataFrame:
+def even_places(plan: Plan) -> dict[int, np.ndarray]:
+    """The places of a plan, cut so that any two cover the same sequences or none in common."""
+    ends = lambda p: (p[2], p[2] - -p[1] // p[3])
+    edges = np.unique([x for own in plan.places.values() for p in own for x in ends(p)])
+    even = {}
+    for n, own in plan.places.items():
+        found, used = [], 0
+        for place in own:
+            _, count, _, each, offset = place
+            first, last = np.searchsorted(edges, ends(place))
+            for a, b in zip(edges[first:last].tolist(), edges[first + 1 : last + 1].tolist()):
+                many = min(count, (b - a) * each)
+                found.append((used, many, a, each, offset))
+                used, count = used + many, count - many
+        even[n] = np.array(found, np.int64)
+    return even
+
+
+def in_step(counts: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place that each numbered piece goes to, and its number there, when places with
+    room for ``counts`` pieces each get their share of every stretch of numbers."""
+    total = int(counts.sum())
+    parts = max(1, total // (4 * len(counts)))
+
+    def before(part: np.ndarray) -> np.ndarray:
+        return (2 * part[:, None] * counts + parts) // (2 * parts)
+
+    part = number * parts // total
+    part = part - (before(part).sum(1) > number)
+    part = part + (before(part + 1).sum(1) <= number)
+    low = before(part)
+    own = before(part + 1) - low
+    rest, until, rows = number - low.sum(1), own.cumsum(1), np.arange(len(number))
+    place = (until <= rest[:, None]).sum(1)
+    return place, low[rows, place] + rest - until[rows, place] + own[rows, place]
+
+
+def ranked(pieces: DataFrame, size: int) -> DataFrame:
+    """Pieces in order, with new numbers among those of their length in each task."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        task, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
+        for batch in batches:
+            length = batch.column("length").to_numpy()
+            rank = seen[length] + pd.Series(length).groupby(length).cumcount().to_numpy()
+            seen += np.bincount(length, minlength=size + 1)
+            own = {c: batch.column(c) for c in batch.schema.names}
+            yield pa.RecordBatch.from_pydict(own | {"task": pa.array(np.full(len(length), task, np.int32)), "rank": pa.array(rank.astype(np.int64))})
+
+    return pieces.repartitionByRange("at", "piece").sortWithinPartitions("at", "piece").mapInArrow(count, PIECES)
+
+
+def renumbered(placed: DataFrame, folder: str) -> DataFrame:
+    """Sequences numbered in the order of their first pieces."""
+    spark = placed.sparkSession
+    firsts = placed.where("offset = 0").repartitionByRange("at", "piece").sortWithinPartitions("at", "piece")
+    firsts.select(F.col("sequence_id").alias("old"), F.monotonically_increasing_id().alias("id")).write.parquet(folder)
+    firsts = spark.read.parquet(folder).withColumn("task", F.shiftright("id", 33))
+    before, shifts = 0, []
+    for r in sorted(firsts.groupBy("task").count().collect()):  # a row per task
+        shifts.append((r["task"], before - (r["task"] << 33)))
+        before += r["count"]
+    new = firsts.join(F.broadcast(spark.createDataFrame(shifts, "task long, shift long")), "task").select("old", (F.col("id") + F.col("shift")).alias("new"))
+    return placed.join(new, F.col("sequence_id") == F.col("old")).withColumn("sequence_id", F.col("new")).drop("old", "new")
+
+
+def pack(docs: DataFrame, folder: str, tokenizer: str, end_id: int, size: int = 2048, order: str | None = None) -> DataFrame:
     """A row for every piece of a document with its sequence and its place there.
 
     A document is the ids of its text and ``end_id``; a NULL or empty text is the latter
     alone. Only documents longer than ``size`` are cut. Each task numbers its pieces of
     each length as it writes them; sums over tasks make these numbers run through, so no
-    length gathers its pieces, however many have it. Repeated rows are packed each.
+    length gathers its pieces, however many have it. Repeated rows are packed each. With
+    ``order``, a column of whole numbers, sequences follow it as closely as lengths allow.
     """
     end = int(end_id).to_bytes(4, "little")
 
@@ -159,37 +233,52 @@ def pack(docs: DataFrame, folder: str, tokenizer: str, end_id: int, size: int =
         encode, task, seen = text_ids(tokenizer), TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
         for batch in batches:
             found = []
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
+            for doc_id, text, place in zip(batch["doc_id"].astype("Int64"), batch["text"], batch["at"]):
                 ids = encode.ids(text) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * size)):
                     own = ids[at : at + 4 * size]
                     n = len(own) // 4
-                    found.append((doc_id, piece, at // 4, n, zlib.crc32(own), task, seen[n]))
+                    found.append((doc_id, piece, at // 4, n, zlib.crc32(own), place, task, seen[n]))
                     seen[n] += 1
-            yield pd.DataFrame(found, columns=["doc_id", "piece", "start", "length", "ids_crc32", "task", "rank"]).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(found, columns=["doc_id", "piece", "start", "length", "ids_crc32", "at", "task", "rank"]).astype({"doc_id": "Int64"})
 
     spark = docs.sparkSession
-    docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(cut, PIECES).write.parquet(f"{folder}/pieces")
+    at = F.col(order).cast("long") if order else F.lit(0).cast("long")
+    docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", at.alias("at")).mapInPandas(cut, PIECES).write.parquet(f"{folder}/pieces")
     pieces = spark.read.parquet(f"{folder}/pieces")
+    if order:
+        ranked(pieces, size).write.parquet(f"{folder}/ranked")
+        pieces = spark.read.parquet(f"{folder}/ranked")
     by_task = pieces.groupBy("length", "task").count()
     counts = {r["length"]: r["n"] for r in by_task.groupBy("length").agg(F.sum("count").alias("n")).collect()}
-    places = {n: np.array(p, np.int64) for n, p in pack_lengths(counts, size).places.items()}
+    plan = pack_lengths(counts, size)
+    places = even_places(plan) if order else {n: np.array(p, np.int64) for n, p in plan.places.items()}
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sequence, offset = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
-            for n, rows in batch.groupby("length").indices.items():
-                rank, own = batch["number"].to_numpy()[rows], places[n]
-                found = own[np.searchsorted(own[:, 0], rank, "right") - 1]
-                nth = rank - found[:, 0]
-                sequence[rows] = found[:, 2] + nth // found[:, 3]
-                offset[rows] = found[:, 4] + nth % found[:, 3] * n
+            for n, all_rows in batch.groupby("length").indices.items():
+                own = places[n]
+                for rows in np.array_split(all_rows, 1 + len(all_rows) * len(own) // 1_000_000):
+                    rank = batch["number"].to_numpy()[rows]
+                    if order:
+                        which, nth = in_step(own[:, 1], rank)
+                        found = own[which]
+                    else:
+                        found = own[np.searchsorted(own[:, 0], rank, "right") - 1]
+                        nth = rank - found[:, 0]
+                    sequence[rows] = found[:, 2] + nth // found[:, 3]
+                    offset[rows] = found[:, 4] + nth % found[:, 3] * n
             yield batch.drop(columns="number").assign(sequence_id=sequence, offset=offset)
 
     before = F.sum("count").over(Window.partitionBy("length").orderBy("task")) - F.col("count")
     numbered = pieces.join(by_task.select("length", "task", before.alias("before")), ["length", "task"])
-    numbered = numbered.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32", (F.col("before") + F.col("rank")).alias("number"))
-    return numbered.mapInPandas(place, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    numbered = numbered.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "at", (F.col("before") + F.col("rank")).alias("number"))
+    placed = numbered.mapInPandas(place, "doc_id long, piece int, start long, length long, ids_crc32 long, at long, sequence_id long, offset long")
+    if order:
+        placed.write.parquet(f"{folder}/placed")
+        placed = renumbered(spark.read.parquet(f"{folder}/placed"), f"{folder}/firsts")
+    return placed.drop("at")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

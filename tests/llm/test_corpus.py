@@ -95,6 +95,29 @@ def test_sequences_have_no_gaps_and_lose_nothing(docs, word_bpe, tmp_path):
         assert at <= 512
 
 
+def test_pieces_go_to_their_places_in_step():
+    counts = np.array([5000, 1, 700, 30])
+    place, nth = packing.in_step(counts, np.arange(counts.sum()))
+    assert len({*zip(place.tolist(), nth.tolist())}) == counts.sum() and (nth < counts[place]).all()
+    for p, many in enumerate(counts):
+        assert np.abs(np.cumsum(place == p) - many / counts.sum() * np.arange(1, counts.sum() + 1)).max() < 20
+
+
+def test_sequences_follow_the_mix(spark, word_bpe, tmp_path):
+    # One source has long texts, the other short ones; both have the same weight.
+    rows = [(i, prose(330), "long") for i in range(400)] + [(1000 + i, prose(60), "short") for i in range(2200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixing.mixed(docs, {"long": 1, "short": 1}, block_chars=4096).orderBy("slot", "random").select("row.*", F.monotonically_increasing_id().alias("place")).write.parquet(str(tmp_path / "m"))
+    got = packing.pack(spark.read.parquet(str(tmp_path / "m")), str(tmp_path / "p"), word_bpe, end_id=0, order="place").collect()
+    n = max(r["sequence_id"] for r in got) + 1
+    assert {r["sequence_id"] for r in got} == set(range(n)) and len({(r["sequence_id"], r["offset"]) for r in got}) == len(got) == len(rows)
+    tokens = np.zeros((5, 2))
+    for r in got:
+        tokens[r["sequence_id"] * 5 // n, int(r["doc_id"] >= 1000)] += r["length"]
+    shares = tokens[:, 0] / tokens.sum(1)
+    assert np.abs(shares - tokens[:, 0].sum() / tokens.sum()).max() < 0.15, shares
+
+
 def test_packing_is_close_to_the_least():
     lengths = [min(2048, int(random.lognormvariate(6.3, 1)) + 1) for _ in range(20_000)]
     assert packing.pack_lengths(Counter(lengths), 2048).n <= 1.005 * -(-sum(lengths) // 2048) + 1
