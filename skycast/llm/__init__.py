@@ -13,4 +13,7 @@ applies it to a folder of Parquet tables:
     secrets        credentials by pattern and by tests of randomness
     packing        documents into training sequences of fixed length
     simhash        near-duplicate groups by SimHash
+    sentence_pieces token ids of SentencePiece models, and their texts
+    periodic_runs  stretches that repeat a few words over and over
+    whitening      vectors without correlation, with variance one
 """

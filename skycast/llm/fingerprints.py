@@ -9,15 +9,13 @@ is stored; chance agreements of bytes are taken out of the likeness.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skycast.llm.rows import bound, read, whole_text, words
+from skycast.llm.rows import bound, words
 
 SHINGLE, BIN_BITS, VALUE_BITS = 5, 7, 8
 BINS = 1 << BIN_BITS
-#: Ids per range of documents in which a document finds the next one.
-RANGE = 1024
 
 
 def _bin(hashed: Column) -> Column:
@@ -69,34 +67,18 @@ def as_hex(print_: Column) -> Column:
     return F.lower(F.array_join(F.transform(print_, lambda b: F.lpad(F.hex(b.cast("long") + 128), 2, "0")), ""))
 
 
-def with_next(docs: DataFrame, **derived: Column) -> DataFrame:
-    """``doc_id``, ``text`` and the ``derived`` columns of every row, and under ``next`` the text
-    and derived columns of the row with the next ``doc_id``; after the last comes the first.
-    Equal ids follow each other in the order of their texts; a row without an id comes
-    first.
+def edit_likeness(docs: DataFrame, folder: str) -> DataFrame:
+    """Fingerprints of the texts of ``docs`` (doc_id, next_id, text, edited) and of their edits,
+    how alike each is to its edit and to the text of the document ``next_id``. Ids are unique.
 
-    Rows are sorted within ranges of ids. The first row of each range is also given to
-    the range before it, so no task sees more than a range.
+    Fingerprints are stored in ``folder`` first, so each is worked out once and no text moves.
     """
-    docs = docs.select("doc_id", "text")
-    of_range = F.floor(F.col("doc_id") / RANGE)
-    # A row per range, so this is small enough for one task.
-    firsts = docs.groupBy(of_range.alias("of")).agg(F.min("doc_id").alias("first_id"))
-    before = F.coalesce(F.lag(F.struct("of")).over(Window.orderBy("of")), F.max(F.struct("of")).over(Window.partitionBy()))
-    lent = docs.join(firsts.select("first_id", before.alias("before")), F.col("doc_id").eqNullSafe(F.col("first_id")))
-    lent = lent.select("doc_id", "text", F.col("before.of").alias("range"), F.lit(True).alias("lent"))
-    rows = docs.select("doc_id", "text", of_range.alias("range"), F.lit(False).alias("lent")).union(lent).withColumns(derived)
-    following = F.lead(F.struct("text", *derived)).over(Window.partitionBy("range").orderBy("lent", "doc_id", "text"))
-    return rows.withColumn("next", following).where("NOT lent").drop("range", "lent")
-
-
-def edited_text_likeness(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document and of an edit of it, whose last quarter comes from
-    the next document, with the likeness to the edit and to the next document."""
-    docs = read(spark, folder, "documents").select("doc_id", whole_text(F.col("text")).alias("text"))
-    docs = with_next(docs, own=fingerprint(F.col("text")))
-    n = F.char_length("text")
-    kept = F.substring("text", F.lit(1), n - F.floor(n / 4).cast("int"))
-    docs = docs.select("doc_id", n.cast("long").alias("n_chars"), F.concat(kept, F.substring("next.text", F.lit(1), F.floor(n / 4).cast("int"))).alias("edited"), "own", F.col("next.own").alias("next_own"))
-    docs = docs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "own", "next_own", F.explode(F.array(fingerprint(F.col("edited")))).alias("changed"))
+    spark = docs.sparkSession
+    docs = docs.select(
+        "doc_id", "next_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprint(F.col("text")).alias("own"), fingerprint(F.col("edited")).alias("changed"),
+    )
+    docs.write.parquet(f"{folder}/fingerprints")
+    docs = spark.read.parquet(f"{folder}/fingerprints")
+    docs = docs.join(docs.select(F.col("doc_id").alias("next_id"), F.col("own").alias("next_own")), "next_id", "left")
     return docs.select("doc_id", "n_chars", "edited_sha256", as_hex(F.col("own")).alias("fingerprint"), as_hex(F.col("changed")).alias("edited_fingerprint"), likeness(F.col("own"), F.col("changed")).alias("near_edited"), likeness(F.col("own"), F.col("next_own")).alias("near_next"))
