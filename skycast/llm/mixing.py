@@ -20,14 +20,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skycast.llm.rows import packed, read, whole_text
 
 STRETCH = 4096
-#: Documents of a source that are put in order together.
-GROUP = 4096
+#: Least number of documents of a source that are put in order together, and most groups of them.
+GROUP, GROUPS = 4096, 1 << 17
 
 
 def whole_weights(weights: list[float]) -> list[int]:
@@ -99,30 +99,33 @@ class Mix:
         return self.stretch(k)[source][block - int(self.notes[source][k])]
 
 
-def mixed(docs: DataFrame, weights: dict[str | None, float] | None = None, block_chars: int = 1 << 16) -> DataFrame:
-    """``row`` with all columns of a document, its ``block`` within its source and the
-    ``slot`` of that block in the mix. Every document has exactly one place.
+def _random(doc_id: Column, text: Column) -> Column:
+    return F.xxhash64(doc_id, text)
 
-    ``weights`` are relative; a source that isn't named, and any source by default, weighs
-    as the square root of its volume, so that small sources aren't drowned. A NULL source
-    is a source of its own; empty texts count as one character.
-    """
-    rows = packed(docs).withColumn("chars", F.greatest(F.char_length(whole_text(F.col("row.text"))), F.lit(1)).cast("long"))
-    rows = rows.withColumn("source", F.col("row.source").cast("string")).withColumn("random", F.xxhash64("row.doc_id", "row.text"))
+
+def _volume(text: Column) -> Column:
+    """Characters of a text; an empty one counts as one."""
+    return F.greatest(F.char_length(whole_text(text)), F.lit(1)).cast("long")
+
+
+def _slots(rows: DataFrame, weights: dict[str | None, float] | None, block_chars: int) -> DataFrame:
+    """Adds ``block`` and ``slot`` to rows (row, source, chars, random), which move once."""
     volumes = rows.groupBy("source").agg(F.sum("chars").alias("chars"), F.count("*").alias("n")).collect()  # a row per source
     mix = Mix([-(-r["chars"] // block_chars) for r in volumes], [(weights or {}).get(r["source"], r["chars"] ** 0.5) for r in volumes])
 
     # Running volume of a source: within a group of neighbours in the random order, after
-    # the sums of the groups before it. No source is in one task, however large.
-    sizes = docs.sparkSession.createDataFrame([(r["source"], i, max(1, r["n"] // GROUP)) for i, r in enumerate(volumes)], "named string, nth int, n_groups long")
-    rows = rows.join(sizes, F.col("source").eqNullSafe(F.col("named")))
-    rows = rows.withColumn("group", F.floor((F.shiftrightunsigned("random", 11) / float(1 << 53)) * F.col("n_groups"))).drop("named", "n_groups")
-    sums = rows.groupBy("source", "group").agg(F.sum("chars").alias("chars"))
-    before = F.sum("chars").over(Window.partitionBy("source").orderBy("group")) - F.col("chars")
-    sums = sums.select(F.col("source").alias("named"), F.col("group").alias("number"), before.alias("before"))
-    within = F.sum("chars").over(Window.partitionBy("source", "group").orderBy("random", "row.doc_id").rowsBetween(Window.unboundedPreceding, -1))
-    rows = rows.withColumn("within", F.coalesce(within, F.lit(0)))
-    rows = rows.join(sums, F.col("source").eqNullSafe(F.col("named")) & (F.col("group") == F.col("number")))
+    # the sums of the groups before it. No source is in one task, however large, and there are
+    # at most GROUPS groups besides one per source, so that what is broadcast stays small.
+    group = max(GROUP, sum(r["n"] for r in volumes) // GROUPS)
+    spark = rows.sparkSession
+    sizes = spark.createDataFrame([(r["source"], i, max(1, r["n"] // group)) for i, r in enumerate(volumes)], "named string, nth int, n_groups long")
+    rows = rows.join(F.broadcast(sizes), F.col("source").eqNullSafe(F.col("named")))
+    rows = rows.withColumn("group", F.floor((F.shiftrightunsigned("random", 11) / float(1 << 53)) * F.col("n_groups"))).drop("source", "named", "n_groups")
+    sums = rows.groupBy("nth", "group").agg(F.sum("chars").alias("chars"))
+    before = F.sum("chars").over(Window.partitionBy("nth").orderBy("group")) - F.col("chars")
+    sums = sums.select("nth", "group", before.alias("before"))
+    within = F.sum("chars").over(Window.partitionBy("nth", "group").orderBy("random").rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.join(F.broadcast(sums), ["nth", "group"]).withColumn("within", F.coalesce(within, F.lit(0)))
     rows = rows.withColumn("block", F.floor((F.col("before") + F.col("within")) / block_chars))
 
     @F.pandas_udf("long")
@@ -133,14 +136,31 @@ def mixed(docs: DataFrame, weights: dict[str | None, float] | None = None, block
     return rows.select("row", "block", slot("nth", "block").alias("slot"), "random")
 
 
+def mixed(docs: DataFrame, weights: dict[str | None, float] | None = None, block_chars: int = 1 << 16) -> DataFrame:
+    """``row`` with all columns of a document, its ``block`` within its source and the
+    ``slot`` of that block in the mix. Every document has exactly one place.
+
+    ``weights`` are relative; a source that isn't named, and any source by default, weighs
+    as the square root of its volume, so that small sources aren't drowned. A NULL source
+    is a source of its own; empty texts count as one character.
+    """
+    text = F.col("row.text")
+    rows = packed(docs).select("row", F.col("row.source").cast("string").alias("source"), _volume(text).alias("chars"), _random(F.col("row.doc_id"), text).alias("random"))
+    return _slots(rows, weights, block_chars)
+
+
 def in_mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None, place: str | None = None) -> DataFrame:
     """The documents themselves in the order of the mix, also when they are written. Stored
-    files may be read in any order, so a column named ``place`` can keep it: it grows along the mix."""
+    files may be read in any order, so a column named ``place`` can keep it: it grows along the
+    mix, and takes the place of a column that has this name already."""
+    if place:
+        docs = docs.drop(place)
     rows = mixed(docs, weights).repartitionByRange("slot", "random").sortWithinPartitions("slot", "random")
     return rows.select("row.*", *([F.monotonically_increasing_id().alias(place)] if place else []))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document goes when all sources are mixed."""
-    docs = read(spark, folder, "documents").select("doc_id", "source", "text")
-    return mixed(docs).select("row.doc_id", "row.source", "block", "slot")
+    """Where each document goes when all sources are mixed. Only lengths and hashes of texts move."""
+    docs = read(spark, folder, "documents")
+    rows = docs.select(F.struct("doc_id", "source").alias("row"), F.col("source").cast("string").alias("source"), _volume(F.col("text")).alias("chars"), _random(F.col("doc_id"), F.col("text")).alias("random"))
+    return _slots(rows, None, 1 << 16).select("row.doc_id", "row.source", "block", "slot")

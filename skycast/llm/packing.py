@@ -33,7 +33,7 @@ from skycast.workspace import run_folder
 #: Lengths over this share of a sequence are large; one less of them fit in it.
 LARGE = 3
 
-PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long, at long, task int, rank long"
+PIECES = "doc_id long, no_id boolean, piece int, start long, length int, ids_crc32 long, at long, task int, rank long"
 
 
 class Plan:
@@ -233,18 +233,20 @@ def pack(docs: DataFrame, folder: str, tokenizer: str, end_id: int, size: int =
         encode, task, seen = text_ids(tokenizer), TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
         for batch in batches:
             found = []
-            for doc_id, text, place in zip(batch["doc_id"].astype("Int64"), batch["text"], batch["at"]):
+            for doc_id, text, place in zip(zip(batch["doc_id"], batch["no_id"]), batch["text"], batch["at"]):
                 ids = encode.ids(text) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * size)):
                     own = ids[at : at + 4 * size]
                     n = len(own) // 4
-                    found.append((doc_id, piece, at // 4, n, zlib.crc32(own), place, task, seen[n]))
+                    found.append((*doc_id, piece, at // 4, n, zlib.crc32(own), place, task, seen[n]))
                     seen[n] += 1
-            yield pd.DataFrame(found, columns=["doc_id", "piece", "start", "length", "ids_crc32", "at", "task", "rank"]).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(found, columns=["doc_id", "no_id", "piece", "start", "length", "ids_crc32", "at", "task", "rank"])
 
     spark = docs.sparkSession
     at = F.col(order).cast("long") if order else F.lit(0).cast("long")
-    docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", at.alias("at")).mapInPandas(cut, PIECES).write.parquet(f"{folder}/pieces")
+    # pandas would turn ids beside a NULL into floats, so it gets a number and a flag.
+    own_id = F.col("doc_id").cast("long")
+    docs.select(F.coalesce(own_id, F.lit(0)).alias("doc_id"), own_id.isNull().alias("no_id"), "text", at.alias("at")).mapInPandas(cut, PIECES).write.parquet(f"{folder}/pieces")
     pieces = spark.read.parquet(f"{folder}/pieces")
     if order:
         ranked(pieces, size).write.parquet(f"{folder}/ranked")
@@ -273,12 +275,12 @@ def pack(docs: DataFrame, folder: str, tokenizer: str, end_id: int, size: int =
 
     before = F.sum("count").over(Window.partitionBy("length").orderBy("task")) - F.col("count")
     numbered = pieces.join(by_task.select("length", "task", before.alias("before")), ["length", "task"])
-    numbered = numbered.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "at", (F.col("before") + F.col("rank")).alias("number"))
-    placed = numbered.mapInPandas(place, "doc_id long, piece int, start long, length long, ids_crc32 long, at long, sequence_id long, offset long")
+    numbered = numbered.select("doc_id", "no_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "at", (F.col("before") + F.col("rank")).alias("number"))
+    placed = numbered.mapInPandas(place, "doc_id long, no_id boolean, piece int, start long, length long, ids_crc32 long, at long, sequence_id long, offset long")
     if order:
         placed.write.parquet(f"{folder}/placed")
         placed = renumbered(spark.read.parquet(f"{folder}/placed"), f"{folder}/firsts")
-    return placed.drop("at")
+    return placed.withColumn("doc_id", F.when(~F.col("no_id"), F.col("doc_id"))).drop("at", "no_id")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

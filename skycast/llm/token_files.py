@@ -117,16 +117,18 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         part, encode, writer, docs, tokens = TaskContext.get().partitionId(), text_ids(tokenizer), None, 0, 0
         name = f"{folder}/ids/{part:06d}-{uuid.uuid4().hex[:8]}.zst"
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
+            for doc_id, no_id, text in zip(batch["doc_id"], batch["no_id"], batch["text"]):
                 writer = writer or FrameWriter(name)
                 ids = encode.ids(text) + end
-                writer.add(None if doc_id is pd.NA else int(doc_id), ids)
+                writer.add(None if no_id else int(doc_id), ids)
                 docs, tokens = docs + 1, tokens + len(ids) // 4
         if writer:
             writer.close()
             yield pd.DataFrame({"part": [part], "file": [name], "n_docs": [docs], "n_tokens": [tokens]})
 
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # pandas would turn ids beside a NULL into floats, so it gets a number and a flag.
+    ordered = ordered.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNull().alias("no_id"), "text")
     ordered.mapInPandas(write, WRITTEN).write.parquet(f"{folder}/files")
     return docs.sparkSession.read.parquet(f"{folder}/files")
 
@@ -149,8 +151,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     found.append((doc_id, start, len(ids) // 4, zlib.crc32(ids)))
                     start += len(ids) // 4
                 reader.close()
-                out = pd.DataFrame(found, columns=["doc_id", "start", "n_tokens", "ids_crc32"])
-                yield out.astype({"doc_id": "Int64"})
+                out = pd.DataFrame([f[1:] for f in found], columns=["start", "n_tokens", "ids_crc32"])
+                yield out.assign(doc_id=pd.array([f[0] for f in found], "Int64"))
 
     spark = files.sparkSession
     listed = spark.createDataFrame(starts, "file string, start long")
