@@ -32,7 +32,7 @@ class Pieces:
     """The merges of a model file. Up to ``keep`` words are remembered; a word longer than
     ``long`` characters is merged by itself and not remembered."""
 
-    def __init__(self, path: str, keep: int = 500_000, long: int = 256):
+    def __init__(self, path: str, keep: int = 100_000, long: int = 256):
         import sentencepiece
 
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -202,49 +202,36 @@ def pieces_of(path: str) -> Pieces:
     return Pieces(path)
 
 
-def piece_ids(text: Column, model: str, together: int = 1 << 20) -> Column:
-    """The ids of a text as an array; none for a NULL or empty text. About ``together``
-    characters are encoded at a time."""
+def pieces(text: Column, model: str, together: int = 1 << 19) -> Column:
+    """A struct of the ``ids`` of a text and the text they ``decode`` to; none and empty for a NULL
+    or empty text. About ``together`` characters are encoded at a time."""
 
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("struct<ids: array<int>, decoded: string>")
+    def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = pieces_of(model)
         for batch in batches:
-            found, group, size = [], [], 0
+            ids, group, size = [], [], 0
             for text in batch:
                 group.append(text)
                 size += len(text or "")
                 if size > together:
-                    found += own.encode(group)
+                    ids += own.encode(group)
                     group, size = [], 0
-            yield pd.Series([*found, *own.encode(group)], dtype=object)
+            ids += own.encode(group)
+            yield pd.DataFrame({"ids": ids, "decoded": map(own.decode, ids)})
 
-    return ids(text)
+    return found(text)
 
 
-def text_of(ids: Column, model: str) -> Column:
-    """The text of an array of ids; empty for NULL."""
-
-    @F.pandas_udf("string")
-    def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = pieces_of(model)
-        for batch in batches:
-            yield pd.Series([own.decode(i) if i is not None else "" for i in batch], dtype=object)
-
-    return text(ids)
-
-
-def encoded(docs: DataFrame, model: str) -> DataFrame:
-    """``row`` with all columns of a document, the ``ids`` of its text and what they ``decode`` to."""
-    rows = packed(docs)
-    rows = rows.withColumn("ids", piece_ids(F.col("row.text"), model))
-    return rows.withColumn("decoded", text_of(F.col("ids"), model))
+def with_pieces(docs: DataFrame, model: str) -> DataFrame:
+    """``row`` with all columns of a document, the ``ids`` of its text and the text they decode to."""
+    return packed(docs).withColumn("found", pieces(F.col("row.text"), model)).select("row", "found.ids", "found.decoded")
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of the ids of every document, and digest of the text they decode to."""
     docs = read(spark, folder, "documents").select("doc_id", whole_text(F.col("text")).alias("text"))
-    rows = encoded(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rows = with_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return rows.select(
         "row.doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
