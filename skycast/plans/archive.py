@@ -12,6 +12,7 @@ from skycast.functions.forecast_rows import complete_forecast_row as complete_ro
 from skycast.functions.labels import rain_alert as alert_level
 from skycast.operators import joins as J
 from skycast.operators import ranking as R
+from skycast.operators import verification as V
 from skycast.sources import csv_sinks
 
 ISSUE_COLUMNS = (P.KEY, "issued_on", "step", "target_date", "temp_pred", "precip_pred", "alert")
@@ -60,6 +61,21 @@ def forecast_skill_by_lead(spark: SparkSession, root: str) -> DataFrame:
     return J.forecast_skill(T.load_daily(spark, root), runs, zones)
 
 
+def forecast_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """80% intervals around each station's current forecast, from the errors of earlier ones."""
+    return V.forecast_intervals(T.latest_forecast_runs(_archive(spark, root)), T.load_daily(spark, root))
+
+
+def rain_alert_verification(spark: SparkSession, root: str) -> DataFrame:
+    """Issued rain alerts against the rain that fell, per lead day and alert level."""
+    return V.rain_alert_verification(T.latest_forecast_runs(_archive(spark, root)), T.load_daily(spark, root))
+
+
+def forecast_input_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Which recent observations each forecast run could know, and which came only later."""
+    return V.forecast_input_audit(_archive(spark, root), T.read_table(spark, root, "observations"))
+
+
 def actual_vs_predicted(spark: SparkSession, root: str) -> DataFrame:
     """Each station's last 90 one-day-ahead predictions beside the observed temperature."""
     runs = T.latest_forecast_runs(_archive(spark, root))
@@ -206,3 +222,36 @@ TOP_FEATURES_SQL = """WITH r AS (SELECT *, CAST(row_number() OVER (PARTITION BY
                                 AS INTEGER) AS rank
                 FROM (SELECT DISTINCT ON (run_id, model, feature) * FROM feature_scores))
 SELECT run_id, model, rank, feature, position, importance, rank <= 3 AS highlight FROM r WHERE rank <= 15"""
+
+FORECAST_INTERVALS_SQL = f"""
+WITH {T.DAILY_CTE}, {T.LATEST_RUNS_CTE},
+r AS (SELECT *, issued_on = max(issued_on) OVER (PARTITION BY station_id) AS is_current FROM runs),
+e AS (SELECT r.*, d.temp_mean - r.temp_pred AS te, d.precip_mm - r.precip_pred AS pe
+      FROM r JOIN daily d ON d.station_id = r.station_id AND d.obs_date = r.target_date WHERE NOT r.is_current),
+t AS (SELECT model_temp, step, quantile_cont(te, 0.1) AS lo, quantile_cont(te, 0.9) AS hi, count(te) AS n FROM e WHERE te IS NOT NULL GROUP BY ALL),
+p AS (SELECT model_precip, step, quantile_cont(pe, 0.1) AS lo, quantile_cont(pe, 0.9) AS hi, count(pe) AS n FROM e WHERE pe IS NOT NULL GROUP BY ALL)
+SELECT station_id, r.step, target_date, temp_pred, temp_pred + t.lo AS temp_low, temp_pred + t.hi AS temp_high, coalesce(t.n, 0) AS n_temp,
+       precip_pred, CASE WHEN p.lo IS NOT NULL THEN greatest(precip_pred + p.lo, 0) END AS precip_low,
+       CASE WHEN p.hi IS NOT NULL THEN greatest(precip_pred + p.hi, 0) END AS precip_high, coalesce(p.n, 0) AS n_precip
+FROM r LEFT JOIN t ON t.model_temp = r.model_temp AND t.step = r.step LEFT JOIN p ON p.model_precip = r.model_precip AND p.step = r.step
+WHERE is_current"""
+
+RAIN_ALERT_VERIFICATION_SQL = f"""
+WITH {T.DAILY_CTE}, {T.LATEST_RUNS_CTE},
+p AS (SELECT r.step, r.alert, d.precip_mm FROM runs r JOIN daily d ON d.station_id = r.station_id AND d.obs_date = r.target_date
+      WHERE d.precip_mm IS NOT NULL),
+l AS (SELECT step, '{P.ALERT_LABELS[1]}' AS level, alert IN ('{P.ALERT_LABELS[1]}', '{P.ALERT_LABELS[2]}') AS w, precip_mm > 5 AS h FROM p
+      UNION ALL SELECT step, '{P.ALERT_LABELS[2]}', alert = '{P.ALERT_LABELS[2]}', precip_mm > 20 FROM p),
+c AS (SELECT step, level, count(*) FILTER (w AND h) AS hits, count(*) FILTER (w AND NOT h) AS false_alarms,
+             count(*) FILTER (NOT w AND h) AS misses, count(*) FILTER (NOT w AND NOT h) AS correct_negatives FROM l GROUP BY ALL)
+SELECT *, hits / nullif(hits + misses, 0) AS hit_rate, false_alarms / nullif(hits + false_alarms, 0) AS false_alarm_ratio FROM c"""
+
+FORECAST_INPUT_AUDIT_SQL = """
+WITH runs AS (SELECT DISTINCT station_id, issued_on, created_at FROM forecast_archive),
+d AS (SELECT station_id, obs_date, min(ingested_at) AS first_at, max(ingested_at) AS last_at FROM observations WHERE obs_date IS NOT NULL GROUP BY ALL),
+j AS (SELECT r.*, d.obs_date, d.first_at <= r.created_at AS known, d.last_at > r.created_at AS later, d.obs_date >= r.issued_on - 14 AS recent
+      FROM runs r LEFT JOIN d ON d.station_id = r.station_id AND d.obs_date < r.issued_on)
+SELECT station_id, issued_on, created_at, max(obs_date) FILTER (known) AS latest_known_date,
+       CAST(count(*) FILTER (recent AND known) AS INTEGER) AS known_days, CAST(count(*) FILTER (recent AND NOT known) AS INTEGER) AS late_days,
+       CAST(count(*) FILTER (recent AND known AND later) AS INTEGER) AS revised_days
+FROM j GROUP BY station_id, issued_on, created_at"""

@@ -11,6 +11,7 @@ from skycast.functions import calendar as C
 from skycast.functions import labels as L
 from skycast.functions.numeric import clamp_round as clamp_round_col
 from skycast.operators import aggregates as A
+from skycast.operators import gaps
 from skycast.operators import joins as J
 from skycast.operators import quality as Q
 from skycast.operators import ranking as R
@@ -159,6 +160,12 @@ def seasonal_baseline(spark: SparkSession, root: str) -> DataFrame:
     return b.select(P.KEY, P.TIME, "zone_id", "temp_level_c", "rain_probability", "expected_temp")
 
 
+def gap_filled_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every calendar day of each station within the usual span, with missing temperature,
+    humidity, pressure and rain filled in, so that no training row is lost to a gap."""
+    return gaps.gap_filled(_daily(spark, root).where(T.in_span()))
+
+
 def seasonal_anomaly(spark: SparkSession, root: str) -> DataFrame:
     """Monthly mean departure of temperature from the zone's expected value, per station."""
     b = J.seasonal_baseline(_daily(spark, root), T.read_table(spark, root, "stations"),
@@ -417,3 +424,32 @@ a AS (SELECT provider, count(*) AS n_rows, count(DISTINCT station_id) AS n_stati
 u AS (SELECT provider, count(*) AS n_distinct FROM (SELECT DISTINCT * FROM observations) GROUP BY provider)
 SELECT a.provider, n_rows, n_stations, n_rows - n_distinct AS duplicate_rows, late_rows, superseded_rows
 FROM a JOIN u USING (provider)"""
+
+
+def _line_sql(c: str) -> str:
+    return f"""CASE WHEN {c} IS NOT NULL THEN {c}
+      WHEN b_{c} IS NULL THEN a_{c}.v WHEN a_{c} IS NULL THEN b_{c}.v
+      ELSE b_{c}.v + (a_{c}.v - b_{c}.v) * date_diff('day', b_{c}.d, obs_date) / date_diff('day', b_{c}.d, a_{c}.d) END"""
+
+
+_SMOOTH_SQL = {c: _line_sql(c) for c in gaps.SMOOTH}
+_VALID_SQL = ", ".join(f"CASE WHEN {c} BETWEEN {P.VALID_RANGES[c][0]} AND {P.VALID_RANGES[c][1]} THEN {c} END AS {c}" for c in gaps.FILLED)
+_NEAREST_SQL = ", ".join(
+    f"""last_value(CASE WHEN {c} IS NOT NULL THEN {{'d': obs_date, 'v': {c}}} END IGNORE NULLS) OVER (
+          PARTITION BY station_id ORDER BY obs_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS b_{c},
+        first_value(CASE WHEN {c} IS NOT NULL THEN {{'d': obs_date, 'v': {c}}} END IGNORE NULLS) OVER (
+          PARTITION BY station_id ORDER BY obs_date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS a_{c}"""
+    for c in gaps.SMOOTH)
+
+GAP_FILLED_HISTORY_SQL = f"""
+WITH {T.DAILY_CTE},
+v AS (SELECT station_id, obs_date, {_VALID_SQL} FROM daily WHERE obs_date BETWEEN DATE '{P.SPAN_START}' AND DATE '{P.SPAN_END}'),
+s AS (SELECT station_id, CAST(unnest(generate_series(min(obs_date), max(obs_date), INTERVAL 1 DAY)) AS DATE) AS obs_date FROM v GROUP BY station_id),
+j AS (SELECT s.station_id, s.obs_date, {', '.join(f'v.{c}' for c in gaps.FILLED)}, v.obs_date IS NOT NULL AS observed
+      FROM s LEFT JOIN v ON v.station_id = s.station_id AND v.obs_date = s.obs_date),
+n AS (SELECT *, {_NEAREST_SQL},
+        avg(precip_mm) OVER (PARTITION BY station_id, month(obs_date)) AS of_month, avg(precip_mm) OVER (PARTITION BY station_id) AS of_station FROM j),
+f AS (SELECT station_id, obs_date, observed, {', '.join(f'{c} AS raw_{c}, {e} AS {c}' for c, e in _SMOOTH_SQL.items())},
+        precip_mm AS raw_precip_mm, coalesce(precip_mm, of_month, of_station) AS precip_mm FROM n)
+SELECT station_id, obs_date, {', '.join(gaps.FILLED)}, observed,
+  CAST({' + '.join(f'CAST(raw_{c} IS NULL AND {c} IS NOT NULL AS INTEGER)' for c in gaps.FILLED)} AS INTEGER) AS n_filled FROM f"""

@@ -8,15 +8,18 @@ comparison, per-station scores, importances, the forecast — loads them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from skycast import presets as P
 from skycast import tables as TB
 from skycast import workspace
 from skycast.operators import aggregates as A
+from skycast.operators import local_models as LM
 from skycast.operators import models as M
 from skycast.operators import selection as S
 from skycast.operators import windows as W
@@ -94,9 +97,14 @@ class CandidateStore:
             train.unpersist()
         return done
 
+    def fit_all(self) -> None:
+        """Fit the candidates that aren't saved yet, side by side (see ``fit_side_by_side``)."""
+        fit_side_by_side(self)
+
     def metrics(self) -> DataFrame:
         """Pooled holdout scores of every candidate, with the best marked; saved once."""
         def build():
+            self.fit_all()
             n_train = self.train().count()
             frames = []
             for name, _ in self.candidates:
@@ -119,6 +127,18 @@ class CandidateStore:
         return row["model"] if row else self.candidates[0][0]
 
 
+def fit_side_by_side(*stores: CandidateStore) -> None:
+    """Fit all candidates of some targets at the same time. Boosting runs many short jobs one after
+    the other, which leave most of a cluster idle; fits are independent, so each has a thread
+    of the driver and their jobs share the executors."""
+    for store in stores:
+        store.rows()
+    fits = [(store, name) for store in stores for name, _ in store.candidates]
+    with ThreadPoolExecutor(len(fits)) as pool:
+        for done in [pool.submit(inheritable_thread_target(store.spark)(store.fitted_folder), name) for store, name in fits]:
+            done.result()
+
+
 def _predictions(spark: SparkSession, root: str, name: str) -> DataFrame:
     _, preds = CandidateStore(spark, root).fitted(name)
     return preds.select(P.KEY, P.TIME, "label", "prediction")
@@ -166,6 +186,22 @@ def compare_precipitation_models(spark: SparkSession, root: str) -> DataFrame:
     return CandidateStore(spark, root, P.RAIN).metrics()
 
 
+def local_models(store: CandidateStore) -> DataFrame:
+    """The ridge model of every station, fitted on its own training rows and saved once."""
+    alpha = dict(CANDIDATES[P.TEMPERATURE])["ridge"]["alpha"]
+    folder = f"{store.folder}/local-ridge-{workspace.settings_key(alpha, store.features)}"
+    return workspace.save_or_load(store.spark, folder, lambda: LM.fit_local_ridge(store.train(), store.features, alpha=alpha))
+
+
+def local_vs_pooled_models(spark: SparkSession, root: str) -> DataFrame:
+    """Holdout errors per station of its own ridge model and of the one pooled over all stations."""
+    store = CandidateStore(spark, root, P.TEMPERATURE)
+    _, pooled = store.fitted("ridge")
+    test = LM.predict_local(store.test(), local_models(store), store.features)
+    both = test.select(*KEYS, "n_train", "local").join(pooled, KEYS)
+    return LM.compare_local(both)
+
+
 def metrics_by_station(spark: SparkSession, root: str) -> DataFrame:
     """Holdout scores of each pooled temperature model per station, plus the pooled row."""
     store = CandidateStore(spark, root, P.TEMPERATURE)
@@ -181,9 +217,3 @@ def metrics_by_station(spark: SparkSession, root: str) -> DataFrame:
         out = out.unionByName(f)
     return out
 
-
-IMPORTANCE_SCHEMA = T.StructType([
-    T.StructField("feature", T.StringType()),
-    T.StructField("position", T.IntegerType()),
-    T.StructField("importance", T.DoubleType()),
-])
