@@ -60,7 +60,7 @@ def secular_roots(poles: np.ndarray, z: np.ndarray) -> tuple[np.ndarray, np.ndar
         step = np.where(p > 0, 2 * q / (p + root), (p - root) / (2 * c))
         step[-1] = a[-1] + a[-1] ** 2 * slope_left[-1] / (value[-1] - a[-1] * slope_left[-1])
         new = x + step
-        inside = (new >= low) & (new <= high)
+        inside = (new >= low) & (new <= high) & (new != 0)  # 0 is the pole itself
         x, step = np.where(inside, new, (low + high) / 2), np.where(inside, step, high - low)
         if (np.abs(step) <= 1e-12 * np.abs(x)).all():  # the digits that are right double with each step
             break

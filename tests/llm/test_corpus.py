@@ -147,12 +147,14 @@ def test_mix_keeps_every_document_once(docs):
     assert Counter(r["text"] for r in mixing.in_mixed_order(docs).collect()) == Counter(r[1] for r in ROWS)
 
 
-def test_likeness_is_near_the_share_of_common_shingles(spark):
+def test_likeness_is_near_the_share_of_common_shingles(spark, tmp_path):
     a = prose(800).split()
     texts = [" ".join(a), " ".join(a[:600] + prose(200).split()), None]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
-    rows = {r["doc_id"]: r for r in fingerprints.with_next(df, own=fingerprints.fingerprint(df["text"])).select("doc_id", "own", fingerprints.likeness(F.col("own"), F.col("next.own")).alias("near"), "next.text").collect()}
-    assert abs(rows[0]["near"] - 596 / 996) < 0.2 and rows[1]["near"] < 0.1 and rows[2]["text"] == texts[0]
+    df = df.select("doc_id", ((F.col("doc_id") + 1) % 3).alias("next_id"), F.coalesce("text", F.lit("")).alias("text"), F.lit(texts[0]).alias("edited"))
+    rows = {r["doc_id"]: r for r in fingerprints.edit_likeness(df, str(tmp_path / "f")).collect()}
+    assert abs(rows[0]["near_next"] - 596 / 996) < 0.2 and rows[1]["near_next"] < 0.1
+    assert rows[0]["near_edited"] == 1 and abs(rows[1]["near_edited"] - 596 / 996) < 0.2 and rows[2]["near_edited"] < 0.1
 
 
 def test_quality_counts_repeats(spark):
