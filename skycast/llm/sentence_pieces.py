@@ -16,9 +16,11 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skycast.llm.rows import packed, read, whole_text
 
@@ -32,7 +34,7 @@ class Pieces:
     """The merges of a model file. Up to ``keep`` words are remembered; a word longer than
     ``long`` characters is merged by itself and not remembered."""
 
-    def __init__(self, path: str, keep: int = 100_000, long: int = 256):
+    def __init__(self, path: str, keep: int = 300_000, long: int = 256):
         import sentencepiece
 
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -202,30 +204,27 @@ def pieces_of(path: str) -> Pieces:
     return Pieces(path)
 
 
-def pieces(text: Column, model: str, together: int = 1 << 19) -> Column:
-    """A struct of the ``ids`` of a text and the text they ``decode`` to; none and empty for a NULL
-    or empty text. About ``together`` characters are encoded at a time."""
+def with_pieces(docs: DataFrame, model: str, together: int = 1 << 20) -> DataFrame:
+    """``row`` with all columns of a document, the ``ids`` of its text and the text they ``decode``
+    to; none and empty for a NULL or empty text. Texts of about ``together`` bytes are worked on, and
+    sent on, at a time."""
 
-    @F.pandas_udf("struct<ids: array<int>, decoded: string>")
-    def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = pieces_of(model)
         for batch in batches:
-            ids, group, size = [], [], 0
-            for text in batch:
-                group.append(text)
-                size += len(text or "")
-                if size > together:
-                    ids += own.encode(group)
-                    group, size = [], 0
-            ids += own.encode(group)
-            yield pd.DataFrame({"ids": ids, "decoded": map(own.decode, ids)})
-
-    return found(text)
-
-
-def with_pieces(docs: DataFrame, model: str) -> DataFrame:
-    """``row`` with all columns of a document, the ``ids`` of its text and the text they decode to."""
-    return packed(docs).withColumn("found", pieces(F.col("row.text"), model)).select("row", "found.ids", "found.decoded")
+            rows = batch.column(0)
+            texts = pc.struct_field(rows, "text")
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+            cuts = [0, *(np.flatnonzero(np.diff(sizes // together)) + 1).tolist(), len(rows)]
+            for start, end in zip(cuts, cuts[1:]):
+                ids = [*own.encode(texts[start:end].to_pylist())]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                flat = np.concatenate([*ids, np.zeros(0, np.int32)])
+                yield pa.RecordBatch.from_arrays(
+                    [rows[start:end], pa.ListArray.from_arrays(ends, flat), pa.array(map(own.decode, ids), pa.string())], ["row", "ids", "decoded"])
+
+    rows = packed(docs)
+    return rows.mapInArrow(found, T.StructType([*rows.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())]))
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
