@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skycast import presets as P
+from skycast.tables import nan_to_null
 
 
 def exact_percentiles(values: DataFrame, by: list[str], value: str, shares: dict[str, float]) -> DataFrame:
@@ -83,3 +84,32 @@ def forecast_input_audit(archive: DataFrame, observations: DataFrame, reach: int
     earlier = found.where("_recent IS NULL").select(*run).join(history, P.KEY).select(*run, F.array_max(F.transform(
         F.filter("_days", lambda d: (d[P.TIME] < F.col("issued_on")) & (d["first"] <= F.col("created_at"))), lambda d: d[P.TIME])).alias("_earlier"))
     return found.join(earlier, run, "left").select(*run, F.coalesce("_recent", "_earlier").alias("latest_known_date"), "known_days", "late_days", "revised_days")
+
+
+def rain_alert_thresholds(runs: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per rain model and alert level, the predicted amount above which alerts would have had the
+    highest share of hits among hits, misses and false alarms, beside the share at today's cut-off.
+
+    Pairs are counted per predicted amount before anything is ranked, and what lies above an
+    amount is a running sum over those counts.
+    """
+    seen = daily.where(F.col(P.RAIN).isNotNull()).select(P.KEY, F.col(P.TIME).alias("target_date"), P.RAIN)
+    runs = runs.select(P.KEY, "target_date", "model_precip", nan_to_null("precip_pred").alias("cutoff")).where("cutoff IS NOT NULL")
+    happened = [F.count_if(F.col(P.RAIN) > cut).alias(f"events_{i}") for i, cut in enumerate(P.ALERT_CUTS)]
+    counts = runs.join(seen, [P.KEY, "target_date"]).groupBy("model_precip", "cutoff").agg(F.count(F.lit(1)).alias("n"), *happened)
+    levels = [F.struct(F.lit(label).alias("level"), F.lit(cut).alias("current"), F.col(f"events_{i}").alias("events"))
+              for i, (label, cut) in enumerate(zip(P.ALERT_LABELS[1:], P.ALERT_CUTS))]
+    counts = counts.select("model_precip", "cutoff", "n", F.inline(F.array(*levels)))
+
+    group = Window.partitionBy("model_precip", "level")
+    above = group.orderBy(F.col("cutoff").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.sum("events").over(group)
+    hits, warned = (F.coalesce(F.sum(c).over(above), F.lit(0)) for c in ("events", "n"))
+    scored = counts.withColumn("score", F.when(total > 0, hits / (warned + total - hits)))
+    best = F.max(F.when(F.col("score").isNotNull(), F.struct("score", "cutoff")))
+    over = F.col("cutoff") > F.col("current")
+    hits, warned = (F.coalesce(F.sum(F.when(over, F.col(c))), F.lit(0)) for c in ("events", "n"))
+    events = F.sum("events")
+    return scored.groupBy("model_precip", "level").agg(
+        F.sum("n").alias("n_pairs"), events.alias("n_events"), best["cutoff"].alias("best_cutoff"), best["score"].alias("best_score"),
+        F.when(events > 0, hits / (warned + events - hits)).alias("current_score"))

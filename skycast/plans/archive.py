@@ -71,6 +71,11 @@ def rain_alert_verification(spark: SparkSession, root: str) -> DataFrame:
     return V.rain_alert_verification(T.latest_forecast_runs(_archive(spark, root)), T.load_daily(spark, root))
 
 
+def rain_alert_thresholds(spark: SparkSession, root: str) -> DataFrame:
+    """The predicted rain above which each alert level would have worked best, per rain model."""
+    return V.rain_alert_thresholds(T.latest_forecast_runs(_archive(spark, root)), T.load_daily(spark, root))
+
+
 def forecast_input_audit(spark: SparkSession, root: str) -> DataFrame:
     """Which recent observations each forecast run could know, and which came only later."""
     return V.forecast_input_audit(_archive(spark, root), T.read_table(spark, root, "observations"))
@@ -255,3 +260,21 @@ SELECT station_id, issued_on, created_at, max(obs_date) FILTER (known) AS latest
        CAST(count(*) FILTER (recent AND known) AS INTEGER) AS known_days, CAST(count(*) FILTER (recent AND NOT known) AS INTEGER) AS late_days,
        CAST(count(*) FILTER (recent AND known AND later) AS INTEGER) AS revised_days
 FROM j GROUP BY station_id, issued_on, created_at"""
+
+RAIN_ALERT_THRESHOLDS_SQL = f"""
+WITH {T.DAILY_CTE}, {T.LATEST_RUNS_CTE},
+l(level, current_cut) AS (VALUES ('{P.ALERT_LABELS[1]}', 5.0::DOUBLE), ('{P.ALERT_LABELS[2]}', 20.0::DOUBLE)),
+p AS (SELECT r.model_precip, l.level, l.current_cut, r.precip_pred AS pred, d.precip_mm > l.current_cut AS event
+      FROM runs r JOIN daily d ON d.station_id = r.station_id AND d.obs_date = r.target_date CROSS JOIN l
+      WHERE d.precip_mm IS NOT NULL AND r.precip_pred IS NOT NULL AND NOT isnan(r.precip_pred)),
+c AS (SELECT DISTINCT model_precip, level, pred AS cut, false AS is_current FROM p
+      UNION ALL SELECT DISTINCT model_precip, level, current_cut, true FROM p),
+s AS (SELECT c.model_precip, c.level, c.cut, c.is_current,
+             count(*) FILTER (p.pred > c.cut AND p.event) / nullif(count(*) FILTER (p.pred > c.cut OR p.event), 0) AS score,
+             count(*) AS n_pairs, count(*) FILTER (p.event) AS n_events
+      FROM c JOIN p ON p.model_precip IS NOT DISTINCT FROM c.model_precip AND p.level = c.level GROUP BY ALL)
+SELECT model_precip, level, any_value(n_pairs) AS n_pairs, any_value(n_events) AS n_events,
+       CASE WHEN any_value(n_events) > 0 THEN arg_max(cut, (score, cut)) FILTER (NOT is_current) END AS best_cutoff,
+       CASE WHEN any_value(n_events) > 0 THEN max(score) FILTER (NOT is_current) END AS best_score,
+       CASE WHEN any_value(n_events) > 0 THEN max(score) FILTER (is_current) END AS current_score
+FROM s GROUP BY model_precip, level"""

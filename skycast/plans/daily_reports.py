@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from skycast import presets as P
 from skycast import tables as T
+from skycast import workspace
 from skycast.functions import calendar as C
 from skycast.functions import labels as L
 from skycast.functions.numeric import clamp_round as clamp_round_col
 from skycast.operators import aggregates as A
 from skycast.operators import gaps
 from skycast.operators import joins as J
+from skycast.operators import neighbours as N
 from skycast.operators import quality as Q
 from skycast.operators import ranking as R
 from skycast.operators import selection as S
@@ -206,6 +208,14 @@ def provider_delivery_stats(spark: SparkSession, root: str) -> DataFrame:
     return Q.provider_delivery_stats(T.read_table(spark, root, "observations"))
 
 
+def neighbour_check(spark: SparkSession, root: str) -> DataFrame:
+    """Every day's temperature beside what the ten nearest stations suggest, to find faulty
+    sensors whose readings pass every range check."""
+    counted = N.counted_temperatures(_daily(spark, root))
+    stations = T.read_table(spark, root, "stations").select(P.KEY, "latitude", "longitude").join(counted, P.KEY, "left_semi")
+    return N.neighbour_check(counted, N.nearest_stations(stations, workspace.run_folder(spark, "nearest_stations")))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) of the jobs above.
 
 _D = f"WITH {T.DAILY_CTE}"
@@ -453,3 +463,16 @@ f AS (SELECT station_id, obs_date, observed, {', '.join(f'{c} AS raw_{c}, {e} AS
         precip_mm AS raw_precip_mm, coalesce(precip_mm, of_month, of_station) AS precip_mm FROM n)
 SELECT station_id, obs_date, {', '.join(gaps.FILLED)}, observed,
   CAST({' + '.join(f'CAST(raw_{c} IS NULL AND {c} IS NOT NULL AS INTEGER)' for c in gaps.FILLED)} AS INTEGER) AS n_filled FROM f"""
+
+NEIGHBOUR_CHECK_SQL = f"""WITH {T.DAILY_CTE},
+c AS (SELECT station_id, obs_date, temp_mean, avg(temp_mean) OVER (PARTITION BY station_id, month(obs_date)) AS usual
+      FROM daily WHERE temp_mean BETWEEN -90 AND 60),
+s AS (SELECT station_id, radians(latitude) AS lat, radians(longitude) AS lon FROM stations
+      WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND station_id IN (SELECT station_id FROM c)),
+n AS (SELECT a.station_id, b.station_id AS neighbour FROM s a JOIN s b ON a.station_id <> b.station_id
+      QUALIFY row_number() OVER (PARTITION BY a.station_id ORDER BY
+        pow(sin((a.lat - b.lat) / 2), 2) + cos(a.lat) * cos(b.lat) * pow(sin((a.lon - b.lon) / 2), 2), b.station_id) <= 10)
+SELECT c.station_id, c.obs_date, c.temp_mean, CAST(count(o.temp_mean) AS INTEGER) AS n_neighbours,
+       c.usual + median(o.temp_mean - o.usual) AS expected_temp
+FROM c LEFT JOIN n ON n.station_id = c.station_id LEFT JOIN c o ON o.station_id = n.neighbour AND o.obs_date = c.obs_date
+GROUP BY c.station_id, c.obs_date, c.temp_mean, c.usual"""

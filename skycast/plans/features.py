@@ -9,6 +9,7 @@ from skycast import presets as P
 from skycast import tables as T
 from skycast import workspace
 from skycast.operators import aggregates as A
+from skycast.operators import known_history as K
 from skycast.operators import models as M
 from skycast.operators import ranking as R
 from skycast.operators import selection as S
@@ -98,6 +99,15 @@ def build_feature_tables(spark: SparkSession, root: str) -> DataFrame:
     return tables[P.TEMPERATURE].select(*cols).unionByName(tables[P.RAIN].select(*cols))
 
 
+def point_in_time_features(spark: SparkSession, root: str) -> DataFrame:
+    """Both targets' supervised tables with features from what was known when each day began,
+    saved once per input, a folder for each target."""
+    folder = workspace.job_folder(spark, "point_in_time_features", f"{root}/observations.parquet")
+    observations = T.read_table(spark, root, "observations")
+    saved = workspace.save_or_load(spark, folder, lambda: K.point_in_time_features(observations), partition_by=["target"])
+    return saved.select("target", P.KEY, P.TIME, "label", *W.FeatureSpec(prefix="").feature_names(), "lag1_date")
+
+
 def split_rows(spark: SparkSession, root: str, spec: W.FeatureSpec = TEMP_SPEC) -> DataFrame:
     return S.chronological_split(W.build_features(_daily(spark, root), spec))
 
@@ -300,3 +310,29 @@ long AS (SELECT * FROM (SELECT station_id, split, {', '.join(_TEMP_NAMES)} FROM
 a AS (SELECT station_id, feature, {_DRIFT_STATS} FROM long GROUP BY 1, 2)
 SELECT *, CASE WHEN train_std > 0 THEN (test_mean - train_mean) / train_std END AS mean_shift,
        CASE WHEN train_std > 0 THEN test_std / train_std END AS std_ratio FROM a"""
+
+
+def _known_features_sql(target: str) -> str:
+    def full(agg: str, column: str, n: int) -> str:
+        return f"CASE WHEN count({column}) FILTER (nth <= {n}) = {n} THEN {agg}({column}) FILTER (nth <= {n}) END"
+
+    columns = [f"max({target}) FILTER (nth = {k}) AS lag{k}" for k in P.TARGET_LAGS]
+    columns += [f"{full('avg', target, n)} AS mean{n}" for n in P.TARGET_MEANS]
+    columns += [f"{full(agg, target, 7)} AS {name}7" for agg, name in (("stddev_samp", "std"), ("max", "max"), ("min", "min"))]
+    columns += [f"{f}(2 * pi() * {part}(day) / {period}) AS {name}_{f}" for part, period, name in (("month", 12, "month"), ("dayofyear", 365, "doy")) for f in ("sin", "cos")]
+    columns += [f"max({c}) FILTER (nth = 1) AS cov_{c}_lag1" for c in P.COVARIATE_LAGS]
+    columns += [f"{full('avg', P.RAIN, 7)} AS cov_precip_mm_mean7", "max(obs_date) AS lag1_date"]
+    return f"""SELECT * FROM (SELECT '{target}' AS target, station_id, day AS obs_date, any_value(label_{target}) AS label, {', '.join(columns)}
+    FROM h GROUP BY station_id, day) WHERE {' AND '.join(f'{c} IS NOT NULL' for c in _SHORT)}"""
+
+
+POINT_IN_TIME_FEATURES_SQL = f"""{_D},
+v AS (SELECT DISTINCT station_id, obs_date, ingested_at, {', '.join(f'CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}' for c in K.HISTORY)}
+      FROM observations WHERE obs_date IS NOT NULL),
+t AS (SELECT * FROM daily WHERE {' AND '.join(f'{c} IS NOT NULL' for c in (*P.MEASURES, 'day_type'))}),
+k AS (SELECT t.obs_date AS day, t.temp_mean AS label_temp_mean, t.precip_mm AS label_precip_mm, v.*
+      FROM t JOIN v ON v.station_id = t.station_id AND v.obs_date < t.obs_date
+        AND epoch_us(v.ingested_at) < CAST(t.obs_date - DATE '1970-01-01' AS BIGINT) * 86400000000
+      QUALIFY row_number() OVER (PARTITION BY t.station_id, t.obs_date, v.obs_date ORDER BY v.ingested_at DESC) = 1),
+h AS (SELECT *, row_number() OVER (PARTITION BY station_id, day ORDER BY obs_date DESC) AS nth FROM k QUALIFY nth <= 14)
+{_known_features_sql(P.TEMPERATURE)} UNION ALL {_known_features_sql(P.RAIN)}"""

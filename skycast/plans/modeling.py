@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from skycast import presets as P
 from skycast import tables as TB
 from skycast import workspace
+from skycast.operators import ageing
 from skycast.operators import aggregates as A
 from skycast.operators import local_models as LM
 from skycast.operators import models as M
@@ -213,3 +214,18 @@ def metrics_by_station(spark: SparkSession, root: str) -> DataFrame:
         out = out.unionByName(f)
     return out
 
+
+
+def model_ageing(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of the ridge temperature model in each year after its last training year, to decide
+    how often to train again. The -9999 of a missing reading counts as NULL."""
+    spec = W.FeatureSpec(P.TEMPERATURE)
+
+    def build() -> DataFrame:
+        daily = TB.load_daily(spark, root)
+        missing = F.lit(-9999.0)
+        return W.build_features(daily.withColumns({c: F.nullif(F.col(c), missing) for c in P.MEASURES}), spec).where(TB.in_span())
+
+    folder = workspace.job_folder(spark, "model_ageing", f"{root}/observations.parquet")
+    rows = workspace.save_or_load(spark, f"{folder}/features", build)
+    return ageing.model_ageing(rows, spec.feature_names(), dict(CANDIDATES[P.TEMPERATURE])["ridge"]["alpha"])
