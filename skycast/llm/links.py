@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 def components(links: DataFrame, folder: str) -> DataFrame:
     """(node, root) for every node of the links (a, b); nodes of a component share a root.
 
-    In each round every node moves to the first of its neighbours and itself, in an order
-    that is drawn anew, and links between nodes that moved to the same place go. On average at
-    least a quarter of the places goes as well, so even a long chain takes few rounds. Every
-    round is a table in ``folder``, so a lost executor costs no earlier round; no node's links
-    are gathered in one place.
+    In each round every node moves to the first of its neighbours and itself, and links between
+    nodes that moved to the same place go. A new order is drawn every third round: a new one
+    shortens chains by a constant share, and one that stays gathers the many neighbours of a node.
+    Every round is a table in ``folder``, so a lost executor costs no earlier round; no node's
+    links are gathered in one place.
     """
     spark, roots, k = links.sparkSession, None, 0
     while True:
@@ -22,7 +22,7 @@ def components(links: DataFrame, folder: str) -> DataFrame:
         if links.isEmpty():
             return roots if roots is not None else links.select(F.col("a").alias("node"), F.col("b").alias("root"))
         both = links.union(links.select("b", "a"))
-        own, first = (F.struct(F.xxhash64(F.lit(k), c).alias("order"), F.col(c).alias("to")) for c in ("node", "b"))
+        own, first = (F.struct(F.xxhash64(F.lit(k // 3), c).alias("order"), F.col(c).alias("to")) for c in ("node", "b"))
         both.withColumnRenamed("a", "node").groupBy("node").agg(F.least(own, F.min(first))["to"].alias("to")).write.parquet(f"{folder}/moves-{k}")
         moves = spark.read.parquet(f"{folder}/moves-{k}")
         if roots is None:

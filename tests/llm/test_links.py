@@ -24,5 +24,11 @@ def test_a_long_chain_takes_few_rounds(spark, tmp_path):
     assert len([*tmp_path.glob("c/moves-*")]) <= 20
 
 
+def test_a_node_with_many_neighbours_takes_few_rounds(spark, tmp_path):
+    star = spark.range(5000).selectExpr("7777L AS a", "id AS b")
+    assert components(star, str(tmp_path / "c")).select("root").distinct().count() == 1
+    assert len([*tmp_path.glob("c/moves-*")]) <= 3
+
+
 def test_no_links_have_no_components(spark, tmp_path):
     assert components(spark.createDataFrame([(3, 3)], "a long, b long"), str(tmp_path / "c")).count() == 0
