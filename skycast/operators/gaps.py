@@ -23,13 +23,26 @@ def every_day(daily: DataFrame) -> DataFrame:
     return spread.select(P.KEY, P.TIME, *[F.when(observed, F.col(c)).alias(c) for c in measures], observed.alias("observed"))
 
 
+def _with_neighbours(days: DataFrame) -> DataFrame:
+    """Add, for every smooth measure, its nearest present values of the station on or before and on or
+    after each day, as ``_before_<c>`` and ``_after_<c>``.
+
+    The later one is the latest one met on the way back from the newest day. A frame up to the end
+    of the station would be gone through again for every row.
+    """
+    w = Window.partitionBy(P.KEY)
+    ways = {"_before": w.orderBy(P.TIME), "_after": w.orderBy(F.col(P.TIME).desc())}
+    for name, way in ways.items():
+        frame = way.rowsBetween(Window.unboundedPreceding, 0)
+        present = {c: F.when(F.col(c).isNotNull(), F.struct(F.unix_date(P.TIME).alias("day"), F.col(c).alias("value"))) for c in SMOOTH}
+        days = days.withColumns({f"{name}_{c}": F.last(v, ignorenulls=True).over(frame) for c, v in present.items()})
+    return days
+
+
 def _between_neighbours(c: str) -> Column:
     """The value on a straight line by date between the nearest present values of the station; at
     the ends the nearest one."""
-    w = Window.partitionBy(P.KEY).orderBy(P.TIME)
-    present = F.when(F.col(c).isNotNull(), F.struct(F.unix_date(P.TIME).alias("day"), F.col(c).alias("value")))
-    before = F.last(present, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    after = F.first(present, ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))
+    before, after = F.col(f"_before_{c}"), F.col(f"_after_{c}")
     share = (F.unix_date(P.TIME) - before["day"]) / (after["day"] - before["day"])
     line = before["value"] + (after["value"] - before["value"]) * share
     return F.coalesce(F.col(c), line, before["value"], after["value"])
@@ -40,7 +53,7 @@ def gap_filled(daily: DataFrame) -> DataFrame:
     the station never has it. Values outside their valid range count as missing. Missing rain
     is the station's mean of that calendar month or, without any, of all its days."""
     valid = [F.when(F.col(c).between(*P.VALID_RANGES[c]), F.col(c)).alias(c) for c in FILLED]
-    days = every_day(daily.select(P.KEY, P.TIME, *valid))
+    days = _with_neighbours(every_day(daily.select(P.KEY, P.TIME, *valid)))
     of_month = F.avg(P.RAIN).over(Window.partitionBy(P.KEY, F.month(P.TIME)))
     of_station = F.avg(P.RAIN).over(Window.partitionBy(P.KEY))
     values = {c: _between_neighbours(c) for c in SMOOTH} | {P.RAIN: F.coalesce(F.col(P.RAIN), of_month, of_station)}

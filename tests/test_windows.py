@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from skycast.operators import gaps
 from skycast.operators import windows as W
 from skycast.operators.selection import chronological_split
 from tests.conftest import DAILY_SCHEMA, daily_rows
@@ -104,3 +105,12 @@ def test_moving_average_includes_current_row(spark):
     got = {r.obs_date.day if r.obs_date.month == 1 else 31 + r.obs_date.day: r.temp_mean_ma30 for r in df.collect()}
     assert got[29] is None
     assert got[30] == pytest.approx(15.5)
+
+
+def test_gaps_are_filled_without_going_through_the_station_for_every_day(spark):
+    days = [(1, 10.0), (2, None), (5, 16.0), (7, None)]
+    rows = [(1, dt.date(2024, 1, d), t, 50.0, 900.0, 1.0) for d, t in days]
+    filled = gaps.gap_filled(spark.createDataFrame(rows, "station_id long, obs_date date, temp_mean double, humidity_pct double, pressure_hpa double, precip_mm double"))
+    assert [r["temp_mean"] for r in filled.orderBy("obs_date").collect()] == [10.0, 11.5, 13.0, 14.5, 16.0, 16.0, 16.0]
+    plan = filled._jdf.queryExecution().optimizedPlan().toString()
+    assert "currentrow$(), unboundedfollowing$()" not in plan
