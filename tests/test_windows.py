@@ -114,3 +114,9 @@ def test_gaps_are_filled_without_going_through_the_station_for_every_day(spark):
     assert [r["temp_mean"] for r in filled.orderBy("obs_date").collect()] == [10.0, 11.5, 13.0, 14.5, 16.0, 16.0, 16.0]
     plan = filled._jdf.queryExecution().optimizedPlan().toString()
     assert "currentrow$(), unboundedfollowing$()" not in plan
+
+
+def test_feature_windows_shuffle_only_what_features_read(spark, ramp, capsys):
+    W.build_features(ramp).explain("formatted")
+    exchange = capsys.readouterr().out.split(") Exchange\n")[1].split("\n")[0]
+    assert "temp_mean" in exchange and "wind_kmh" not in exchange and "day_type" not in exchange
