@@ -31,7 +31,7 @@ def _with_neighbours(days: DataFrame) -> DataFrame:
     of the station would be gone through again for every row.
     """
     w = Window.partitionBy(P.KEY)
-    ways = {"_before": w.orderBy(P.TIME), "_after": w.orderBy(F.col(P.TIME).desc())}
+    ways = {"_after": w.orderBy(F.col(P.TIME).desc()), "_before": w.orderBy(P.TIME)}  # leaves days in order
     for name, way in ways.items():
         frame = way.rowsBetween(Window.unboundedPreceding, 0)
         present = {c: F.when(F.col(c).isNotNull(), F.struct(F.unix_date(P.TIME).alias("day"), F.col(c).alias("value"))) for c in SMOOTH}
