@@ -2,8 +2,8 @@
 
 Operators are plain functions from DataFrame to DataFrame. They run over many
 stations at once: every window is partitioned by the station key, every
-aggregate is a grouped Spark aggregate, and models are MLlib estimators fitted
-on the pooled rows of all stations.
+aggregate is a grouped Spark aggregate, and models are fitted on the pooled rows
+of all stations.
 
 Layout:
     skycast.tables       loading the raw tables and the deduplicated daily table
