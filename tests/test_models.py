@@ -1,4 +1,5 @@
 import math
+import threading
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from skycast.operators import models as M
 from skycast.operators import windows as W
 from skycast.operators.aggregates import regression_metrics
 from skycast.operators.selection import chronological_split
+from skycast.plans import modeling
 from tests.conftest import DAILY_SCHEMA, daily_rows
 
 
@@ -97,3 +99,17 @@ def test_best_is_highest_r2_with_ties_to_lower_position(spark):
     df = spark.createDataFrame([("a", 0, 0.5), ("b", 1, 0.7), ("c", 2, 0.7)], "model string, position int, r2 double")
     best = [r.model for r in M.mark_best(df).where("best").collect()]
     assert best == ["b"]
+
+
+def test_scores_per_station_fit_all_candidates_at_once(spark, seasonal, tmp_path, monkeypatch):
+    delivered = seasonal.withColumns({"provider": F.lit("A"), "ingested_at": F.col("obs_date").cast("timestamp")})
+    delivered.write.parquet(str(tmp_path / "observations.parquet"))
+    together = threading.Barrier(3, timeout=60)
+
+    def fit(train, features, label, **settings):
+        together.wait()
+        return M.fit_ridge(train, features, label)
+
+    monkeypatch.setattr(M, "FITTERS", dict.fromkeys(M.FITTERS, fit))
+    rows = modeling.metrics_by_station(spark, str(tmp_path)).collect()
+    assert len(rows) == 3 * (3 + 1)
