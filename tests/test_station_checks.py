@@ -35,6 +35,16 @@ def test_nearest_stations_match_a_search_through_all(spark, tmp_path, monkeypatc
     assert len(found) == len(want) and set(found) == want
 
 
+def test_stations_at_one_place_share_a_search(spark, tmp_path):
+    rows = spark.range(600).selectExpr("id AS station_id", "double(id % 3) AS latitude", "0D AS longitude")
+    got = neighbours.nearest_stations(rows, str(tmp_path / "n"), k=4)
+    assert got.count() == 600 * 4
+    assert {r["neighbour"] for r in got.where("station_id = 3").collect()} == {0, 6, 9, 12}
+    assert {r["neighbour"] for r in got.where("station_id = 301").collect()} == {1, 4, 7, 10}
+    for search in (tmp_path / "n").glob("level-*"):
+        assert spark.read.parquet(str(search)).count() <= 3 * 5
+
+
 def test_a_neighbours_constant_offset_does_not_matter(spark):
     chance = random.Random(4)
     rows = [(s, DAY + dt.timedelta(d), chance.uniform(10, 20)) for s in range(4) for d in range(20) if (s + d) % 5]
